@@ -47,6 +47,9 @@ def load_csv(
         escape='"',
         enforceSchema=True,
         nullValue="",
+        multiLine=True,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
     )
 
 

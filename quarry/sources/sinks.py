@@ -15,9 +15,30 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.session import store_root
 
 
+# CSV options that keep every value as it is: no trimming of blanks, quotes
+# inside quoted fields doubled (RFC 4180), NULL as an empty unquoted field,
+# timestamps with all six fraction digits.
+CSV_OPTIONS = {
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
-    """Write ``df`` as a CSV folder (UTF-8, header row by default), replacing earlier output."""
-    df.write.mode(mode).option("header", header).option("encoding", "UTF-8").csv(path)
+    """Write ``df`` as a CSV folder (header row by default), replacing earlier output; values are kept verbatim."""
+    df.write.mode(mode).options(**CSV_OPTIONS).option("header", header).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True) -> DataFrame:
+    """Read a folder written by :func:`write_csv` (values as text unless ``schema`` is given)."""
+    reader = spark.read.options(**CSV_OPTIONS).option("header", header).option("multiLine", "true")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(path)
 
 
 def write_partitions(
@@ -39,7 +60,7 @@ def write_partitions(
     try:
         writer = df.repartition(*by).write.mode("overwrite").partitionBy(*by)
         if fmt == "csv":
-            writer.option("header", header).option("encoding", "UTF-8").csv(path)
+            writer.options(**CSV_OPTIONS).option("header", header).csv(path)
         else:
             writer.format(fmt).save(path)
     finally:
