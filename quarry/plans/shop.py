@@ -52,6 +52,16 @@ def _orders_per_cart(shop: Shop) -> DataFrame:
     return per_cart.join(shop.carts.select("cart_id"), "cart_id", "left_semi")
 
 
+def _known_products(shop: Shop) -> DataFrame:
+    """Distinct product ids, for an existence check after aggregation.
+
+    An inner join with distinct ids keeps the check above the aggregate; a
+    semi join would be pushed below it and shuffle every cart line by
+    product when the product table is too large to broadcast.
+    """
+    return shop.products.select("product_id").distinct()
+
+
 # --- Filters ---------------------------------------------------------------
 
 def orders_by_status(shop: Shop, names: Sequence[str] = ("Finished", "Paid")) -> DataFrame:
@@ -383,9 +393,7 @@ def top_carted(shop: Shop, k: int = 10) -> DataFrame:
         .groupBy("products_product_id")
         .agg(F.count(F.lit(1)).alias("order_number"))
     )
-    known = counts.join(
-        shop.products.select(F.col("product_id").alias("products_product_id")), "products_product_id", "left_semi"
-    )
+    known = counts.join(_known_products(shop).withColumnRenamed("product_id", "products_product_id"), "products_product_id")
     return top_k(known, [F.col("order_number").desc(), F.col("products_product_id").asc()], k)
 
 
@@ -405,7 +413,7 @@ def top_ordered(shop: Shop, k: int = 10) -> DataFrame:
     Each line weighs as many orders as its cart has. Orders are first counted
     per cart, lines are joined to those counts on the cart id (the only shuffle
     of the lines), weights are summed per product with map-side partial
-    aggregation, and only the per-product sums meet the product table.
+    aggregation, and only the per-product sums meet the product ids.
     """
     per_cart = _orders_per_cart(shop)
     lines = shop.cart_lines.where(F.col("products_product_id").isNotNull()).select(
@@ -413,7 +421,7 @@ def top_ordered(shop: Shop, k: int = 10) -> DataFrame:
     )
     weighted = lines.join(per_cart, "cart_id")
     counts = weighted.groupBy("product_id").agg(F.sum("n_orders").alias("order_number"))
-    known = counts.join(shop.products.select("product_id"), "product_id", "left_semi")
+    known = counts.join(_known_products(shop), "product_id")
     return top_k(known, [F.col("order_number").desc(), F.col("product_id").asc()], k)
 
 

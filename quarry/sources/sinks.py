@@ -58,7 +58,13 @@ def write_partitions(
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        writer = df.repartition(*by).write.mode("overwrite").partitionBy(*by)
+        # Under dynamic overwrite task outputs go to a staging folder first, so
+        # the version-2 committer (tasks move their own files, in parallel)
+        # cannot expose partial output; the job commit only swaps partitions.
+        writer = (
+            df.repartition(*by).write.mode("overwrite").partitionBy(*by)
+            .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        )
         if fmt == "csv":
             writer.options(**CSV_OPTIONS).option("header", header).csv(path)
         else:
