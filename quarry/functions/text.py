@@ -24,12 +24,13 @@ def words(text: Column) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    return F.when(text.isNotNull(), F.size(words(text)))
+    """Number of words, counted without materializing them."""
+    return F.regexp_count(text, F.lit(WORD_PATTERN)).cast("int")
 
 
 def non_ascii_letter_count(text: Column) -> Column:
-    """Number of code points other than a-z and A-Z."""
-    return F.when(text.isNotNull(), F.length(F.regexp_replace(text, "[a-zA-Z]", "")))
+    """Number of code points other than a-z and A-Z (letter runs removed in one pass)."""
+    return F.length(F.regexp_replace(text, WORD_PATTERN, ""))
 
 
 def non_word_chars(text: Column) -> Column:

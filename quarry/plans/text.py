@@ -19,6 +19,7 @@ from quarry.functions.text import (
     word_range,
     words,
 )
+from quarry.operators.partitioning import spread_for_cpu
 from quarry.sources.tables import read_table
 
 
@@ -74,7 +75,11 @@ FROM b
 """
 
 
-def run_tokenize(spark: SparkSession, root: str): return tokenize(read_table(spark, root, "documents"))
-def run_sentence_check(spark: SparkSession, root: str): return sentence_check(read_table(spark, root, "documents"))
-def run_profile(spark: SparkSession, root: str): return profile(read_table(spark, root, "documents"))
-def run_excerpts(spark: SparkSession, root: str): return excerpts(read_table(spark, root, "documents"))
+def _documents(spark: SparkSession, root: str):
+    return spread_for_cpu(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def run_tokenize(spark: SparkSession, root: str): return tokenize(_documents(spark, root))
+def run_sentence_check(spark: SparkSession, root: str): return sentence_check(_documents(spark, root))
+def run_profile(spark: SparkSession, root: str): return profile(_documents(spark, root))
+def run_excerpts(spark: SparkSession, root: str): return excerpts(_documents(spark, root))
