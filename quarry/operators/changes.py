@@ -107,6 +107,17 @@ def update_from(table: DataFrame, src: DataFrame, key: str, sets: Mapping[str, C
     return out.select(*table.columns)
 
 
+def evolve(table: DataFrame, add: Mapping[str, str] | None = None, retype: Mapping[str, str] | None = None) -> DataFrame:
+    """Schema change: cast ``retype`` columns to new types; add ``add`` columns (NULL) when absent."""
+    out = table
+    for col, dtype in (retype or {}).items():
+        out = out.withColumn(col, F.col(col).cast(dtype))
+    for col, dtype in (add or {}).items():
+        if col not in out.columns:
+            out = out.withColumn(col, F.lit(None).cast(dtype))
+    return out
+
+
 def guard(violations: DataFrame, message: str) -> None:
     """Raise :class:`ChangeRejected` when ``violations`` has any row."""
     if not violations.isEmpty():

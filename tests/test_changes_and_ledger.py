@@ -252,3 +252,53 @@ def test_ledger_sales_and_rejection(spark):
     assert [(r.accepted, r.receipt, r.quantity_after) for r in rows] == [
         (True, 20.0, 1), (True, 60.0, 17), (False, None, 1), (True, 10.0, None), (False, None, None), (False, None, None),
     ]
+
+
+# --- Schema changes and SQL functions ---------------------------------------------
+
+def test_evolve_adds_and_retypes(spark):
+    from quarry.operators.changes import evolve
+
+    df = spark.createDataFrame([(1, 5)], "id bigint, n int")
+    out = evolve(df, add={"note": "string", "n": "string"}, retype={"n": "bigint"})
+    assert out.dtypes == [("id", "bigint"), ("n", "bigint"), ("note", "string")]
+    assert out.first().note is None
+
+
+def test_backfill_adds_a_missing_phone_column(spark):
+    shop = _tiny_shop(spark, users=[(1, "e", "p", "A", "B", None, 0, "USA", "city 1", "addr", None)])
+    old = shop.with_tables(users=shop.users.drop("phone_number"))
+    got = C.backfill_phone(old, seed=3).first().phone_number
+    assert got == C.backfill_phone(shop, seed=3).first().phone_number and len(got) == 32
+
+
+def test_sql_random_between_equals_column_form(spark):
+    from quarry.functions.columns import random_between
+    from quarry.functions.sql_functions import register_random_between
+
+    register_random_between(spark)
+    df = spark.range(0, 200).select(F.col("id").cast("string").alias("k"))
+    a = df.select(F.expr("random_between(3, 9, '42', k)").alias("v")).collect()
+    b = df.select(random_between(3, 9, 42, F.col("k")).alias("v")).collect()
+    assert a == b and {r.v for r in a} <= set(range(3, 10)) and len({r.v for r in a}) == 7
+
+
+def test_rental_table_functions_equal_dataframe_forms(spark):
+    from quarry.functions.sql_functions import register_rental_functions
+
+    r = _rental(
+        spark,
+        [(1, None, 3, 1, 1, 1, 5)],
+        customers=[(1, "Ann", "+1-1", 1), (2, "Bob", "+1-2", 1)],
+        models=[(1, "Model 1", 1), (2, "model 12", 2), (3, "Other", 1), (4, "Model 10", 1)],
+        cars=[(1, "aa", 1), (2, "bb", 2), (3, "cc", 3)],
+    )
+    register_rental_functions(spark, r)
+    pairs = [
+        ("SELECT * FROM get_car_model('model 1%')", R.cars_by_model(r, "model 1%")),
+        ("SELECT * FROM get_branch_city_customer('Branch 1')", R.branch_customers(r, "Branch 1")),
+        ("SELECT * FROM get_cars_from_model('A')", R.cars_by_make(r, "A")),
+    ]
+    for sql, df in pairs:
+        assert sorted(spark.sql(sql).collect()) == sorted(df.collect())
+    assert (None in [x.car_numbers for x in spark.sql("SELECT * FROM get_car_model('model 10')").collect()])
