@@ -1,14 +1,16 @@
 """Streaming forms of the trade-feed jobs.
 
 Responses arrive as files (one stream source folder). Each micro-batch is
-first stored in an *epoch folder* of the raw store (``epoch=<batch id>``),
-written with overwrite, so a batch replayed after a failure replaces its own
-earlier attempt instead of adding rows twice. The outputs that group records
-by minute or hour are then rebuilt for exactly the minutes or hours the batch
-touched, from *all* stored raw responses of those periods, and written with
-dynamic partition overwrite: a period that receives records in several
-batches ends up with all of them once. Progress lives in the checkpoint, so a
-stopped query resumes with the next unprocessed file.
+first stored in the raw store, partitioned by day with the batch id
+innermost (``date=<d>/epoch=<id>``), so a batch replayed after a failure
+replaces its own earlier attempt instead of adding rows twice. The outputs
+that group records by minute or hour are then rebuilt for exactly the
+minutes or hours the batch touched, from *all* stored raw responses of those
+periods, read by pruning the raw store to the touched days and hours, and
+written with dynamic partition overwrite: a period that receives records in
+several batches ends up with all of them once, and a batch's work does not
+grow with the history kept in the raw store. Progress lives in the
+checkpoint, so a stopped query resumes with the next unprocessed file.
 """
 
 from __future__ import annotations
@@ -32,15 +34,44 @@ def response_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
+RAW_LAYOUT = ["date", "epoch"]
+
+
 def store_epoch(batch: DataFrame, root: str, epoch_id: int) -> DataFrame:
-    """Store one micro-batch in its own epoch folder (idempotent on replay) and return it as stored."""
-    path = f"{root}/epoch={epoch_id}"
-    batch.write.mode("overwrite").parquet(path)
-    return batch.sparkSession.read.parquet(path)
+    """Store one micro-batch under ``root/date=<d>/epoch=<id>`` and return it as stored.
+
+    Dynamic partition overwrite replaces only this epoch's folders, so a batch
+    replayed after a failure replaces its own earlier attempt instead of adding
+    rows twice; other epochs are untouched. Rows are sorted by hour inside
+    each file, so Parquet statistics skip other hours of the day on read.
+    """
+    hour = T.hour_of(F.col("fetched_at"))
+    labelled = batch.select(
+        "*",
+        F.date_format(hour, T.HOUR_LABEL).alias("hour"),
+        F.date_format(hour, "yyyyMMdd").alias("date"),
+        F.lit(epoch_id).cast("bigint").alias("epoch"),
+    ).sortWithinPartitions("hour")
+    write_partitions(labelled, root, RAW_LAYOUT)
+    return stored_raw(batch.sparkSession, root, epoch=epoch_id)
+
 
+def stored_raw(spark: SparkSession, root: str, hours: list[str] | None = None, epoch: int | None = None) -> DataFrame:
+    """Stored responses with their ``hour`` label, optionally only some hours or one epoch.
 
-def stored_raw(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(RESPONSE_SCHEMA + ", epoch bigint").parquet(root).drop("epoch")
+    Hour labels prune the day folders first, then row groups by statistics.
+    """
+    df = spark.read.schema(RESPONSE_SCHEMA + ", hour string, date string, epoch bigint").option("basePath", root).parquet(root)
+    if hours is not None:
+        df = df.where(F.col("date").isin(sorted({h[:8] for h in hours})) & F.col("hour").isin(hours))
+    if epoch is not None:
+        df = df.where(F.col("epoch") == epoch)
+    return df.drop("date")
+
+
+def _touched_hours(this: DataFrame) -> list[str]:
+    """Hour labels present in one micro-batch: a handful of values, bounded by the batch's time span."""
+    return [r.hour for r in this.select("hour").distinct().collect()]
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -59,10 +90,10 @@ def land_minutes_stream(stream: DataFrame, raw_root: str, landing_root: str, che
         spark = batch.sparkSession
         this = store_epoch(batch, raw_root, epoch_id)
         touched = this.select("venue", T.minute_of(F.col("fetched_at")).alias("_m")).distinct()
-        everything = stored_raw(spark, raw_root)
-        affected = everything.join(
-            touched, (everything.venue == touched.venue) & (T.minute_of(everything.fetched_at) == touched._m), "left_semi"
-        )
+        candidates = stored_raw(spark, raw_root, hours=_touched_hours(this))
+        affected = candidates.join(
+            touched, (candidates.venue == touched.venue) & (T.minute_of(candidates.fetched_at) == touched._m), "left_semi"
+        ).drop("hour", "epoch")
         T.land_raw(affected, landing_root)
 
     return _run(stream, handle, checkpoint, available_now)
@@ -77,11 +108,9 @@ def compact_hours_stream(stream: DataFrame, raw_root: str, hourly_root: str, che
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         this = store_epoch(batch, raw_root, epoch_id)
-        touched = this.select("venue", T.hour_of(F.col("fetched_at")).alias("_h")).distinct()
-        everything = stored_raw(spark, raw_root)
-        affected = everything.join(
-            touched, (everything.venue == touched.venue) & (T.hour_of(everything.fetched_at) == touched._h), "left_semi"
-        )
+        touched = this.select("venue", "hour").distinct()
+        candidates = stored_raw(spark, raw_root, hours=_touched_hours(this))
+        affected = candidates.join(touched, ["venue", "hour"], "left_semi").drop("hour", "epoch")
         rows = T.normalized_records(affected).select(
             "venue", F.date_format("hour", T.HOUR_LABEL).alias("hour"), *T.TRADE_COLUMNS
         )
