@@ -42,10 +42,10 @@ def _price_changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     for seq, _ts, value in records:
         new = None if pd.isna(value) else float(value)
         if seen and price is not None and new is not None and new != price:
-            out.append((int(seq), int(product_id), price, new))
+            out.append((int(seq), None if pd.isna(product_id) else int(product_id), price, new))
         seen, price = True, new
     state.update((seen, price))
-    yield pd.DataFrame(out, columns=["seq", "product_id", "old_price", "new_price"])
+    yield pd.DataFrame(out, columns=["seq", "product_id", "old_price", "new_price"]).astype({"product_id": "Int64"})
 
 
 def price_log_stream(updates: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
