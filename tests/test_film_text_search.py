@@ -97,7 +97,7 @@ def _docs(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
 
 
-def test_reference_sentence_example(spark):
+def test_sentence_example_with_double_blank(spark):
     docs = _docs(spark, ["hello, Varno  and World..."])
     p = TX.profile(docs).first()
     assert (p.words, p.other_count, len(p.other_chars)) == (4, 8, 8)
@@ -138,7 +138,7 @@ def test_excerpt_bounds_are_clamped(spark):
     ]
 
 
-def test_daypart_hours_from_reference(spark):
+def test_daypart_of_four_hours(spark):
     import datetime as dt
 
     ev = spark.createDataFrame(
