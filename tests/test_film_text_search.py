@@ -198,3 +198,26 @@ def test_constraint_violations_find_broken_rows(spark, sf0001):
     assert got[("shop_products", "slug", "too_long")] >= 1
     assert got[("shop_cart_lines", "carts_cart_id", "orphan")] >= 1
     assert got[("shop_cart_lines", "products_product_id", "orphan")] >= 1
+
+
+def test_catalogue_dumps_read_as_tsv_with_null_marks_and_stray_quotes(spark, tmp_path):
+    # made-up catalogue rows; one title holds a lone double quote
+    dumps = {
+        "film_titles": "tconst\ttitleType\tprimaryTitle\toriginalTitle\tisAdult\tstartYear\tendYear\truntimeMinutes\tgenres\n"
+                       'tt1\tmovie\tThe "Best\tThe Best\t0\t1999\t\\N\t120\tDrama,Comedy\n'
+                       "tt2\tshort\tTwo\tTwo\t0\t\\N\t\\N\t\\N\t\\N\n",
+        "film_ratings": "tconst\taverageRating\tnumVotes\ntt1\t8.5\t150000\ntt2\t7.0\t10\n",
+        "film_principals": "tconst\tordering\tnconst\tcategory\tjob\tcharacters\ntt1\t1\tnm1\tactor\t\\N\t[\"Hero\"]\n",
+        "film_people": "nconst\tprimaryName\tbirthYear\tdeathYear\tprimaryProfession\tknownForTitles\nnm1\tAnn\t1970\t\\N\tactor\ttt1\n",
+    }
+    paths = {}
+    for name, text in dumps.items():
+        path = tmp_path / f"{name}.tsv"
+        path.write_text(text, encoding="utf-8")
+        paths[name] = str(path)
+    films = Films.read_tsv(spark, paths)
+    rows = {r.tconst: r for r in films.titles.collect()}
+    assert rows["tt1"].primaryTitle == 'The "Best' and rows["tt1"].originalTitle == "The Best" and rows["tt1"].endYear is None
+    assert rows["tt2"].startYear is None and rows["tt2"].genres is None
+    assert [r.primaryTitle for r in FM.top_all_time(films).collect()] == ['The "Best']
+    assert [(r.primaryName, r.top_films) for r in FM.top_living_actors(films).collect()] == [("Ann", 1)]
