@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.sinks import store_once
+
 
 def prefix_search(df: DataFrame, prefixes: dict[str, str]) -> DataFrame:
     """Rows where every named column starts with its prefix (case-sensitive; NULL never matches)."""
@@ -46,10 +48,16 @@ def build_trigram_index(df: DataFrame, key: str, col: str) -> DataFrame:
 
 
 def store_trigram_index(index: DataFrame, path: str, refresh: bool = False) -> DataFrame:
-    """Write the index once (sorted by trigram) and read it back; later calls reuse it."""
+    """Write the index once (sorted by trigram) and read it back; later calls reuse it.
+
+    The range partitioning uses the key as a second column, so a piece that
+    most values share (such as a common prefix) spreads over several
+    partitions instead of one.
+    """
     spark = index.sparkSession
-    ordered = index.repartitionByRange("trigram").sortWithinPartitions("trigram")
-    ordered.write.mode("overwrite" if refresh else "ignore").parquet(path)
+    key = [c for c in index.columns if c != "trigram"]
+    ordered = index.repartitionByRange("trigram", *key).sortWithinPartitions("trigram", *key)
+    store_once(ordered, path, refresh)
     return spark.read.parquet(path)
 
 

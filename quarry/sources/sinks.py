@@ -73,13 +73,31 @@ def write_partitions(
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def store_once(df: DataFrame, path: str, refresh: bool = False) -> None:
+    """Write ``df`` to ``path`` unless a completed write is already there.
+
+    A folder left by an interrupted write has no ``_SUCCESS`` marker and is
+    replaced, so a lost executor or a killed job never leaves a partial
+    snapshot that later runs would serve.
+    """
+    if refresh or not is_complete(df.sparkSession, path):
+        df.write.mode("overwrite").parquet(path)
+
+
 def materialize(df: DataFrame, path: str, refresh: bool = False) -> DataFrame:
-    """Store ``df`` at ``path`` if nothing is stored there yet; return what is stored.
+    """Store ``df`` at ``path`` if no completed snapshot is there yet; return what is stored.
 
     Without ``refresh`` an existing snapshot is served as it is, even if the
     inputs have changed since; ``refresh=True`` recomputes and replaces it.
     """
-    df.write.mode("overwrite" if refresh else "ignore").parquet(path)
+    store_once(df, path, refresh)
     return df.sparkSession.read.parquet(path)
 
 

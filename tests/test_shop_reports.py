@@ -158,3 +158,17 @@ def test_flagship_plan_pushes_filters_and_prunes_columns(spark, sf001):
     plan = S.top_ordered(Shop.read(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "product_little" not in plan
+
+
+def test_interrupted_snapshot_is_rebuilt(spark, sf001, tmp_path):
+    import os
+
+    shop = Shop.read(spark, sf001)
+    path = str(tmp_path / "top_5_users")
+    os.makedirs(path)
+    # an interrupted write: a data file but no completion marker
+    spark.range(1).write.parquet(str(tmp_path / "junk"))
+    part = [f for f in os.listdir(tmp_path / "junk") if f.endswith(".parquet")][0]
+    os.link(tmp_path / "junk" / part, os.path.join(path, part))
+    rows = S.store_top_orderers(shop, path).collect()
+    assert len(rows) == 5 and rows == S.top_orderers(shop).collect()
