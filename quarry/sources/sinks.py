@@ -47,22 +47,31 @@ def write_partitions(
     by: Sequence[str],
     fmt: str = "parquet",
     header: bool = True,
+    one_file_per_partition: bool = False,
+    sort_within: Sequence[str] = (),
 ) -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it holds.
 
-    Rows are clustered by the partition columns first, so each partition
-    folder is written by one task and holds one file; at scale AQE splits the
-    shuffle output of a large partition value across tasks.
+    By default rows are rebalanced on the partition columns: adaptive
+    execution splits a partition value that holds a large share of the rows
+    over several tasks (several files) and merges small ones, so a hot value
+    never becomes one long write. ``one_file_per_partition`` clusters each
+    value into a single task instead, for layouts that promise one file per
+    partition. ``sort_within`` orders rows inside each file (after the
+    clustering), so Parquet statistics can skip row groups on read.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
+        clustered = df.repartition(*by) if one_file_per_partition else df.hint("rebalance", *by)
+        if sort_within:
+            clustered = clustered.sortWithinPartitions(*by, *sort_within)
         # Under dynamic overwrite task outputs go to a staging folder first, so
         # the version-2 committer (tasks move their own files, in parallel)
         # cannot expose partial output; the job commit only swaps partitions.
         writer = (
-            df.repartition(*by).write.mode("overwrite").partitionBy(*by)
+            clustered.write.mode("overwrite").partitionBy(*by)
             .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         )
         if fmt == "csv":

@@ -51,8 +51,8 @@ def store_epoch(batch: DataFrame, root: str, epoch_id: int) -> DataFrame:
         F.date_format(hour, T.HOUR_LABEL).alias("hour"),
         F.date_format(hour, "yyyyMMdd").alias("date"),
         F.lit(epoch_id).cast("bigint").alias("epoch"),
-    ).sortWithinPartitions("hour")
-    write_partitions(labelled, root, RAW_LAYOUT)
+    )
+    write_partitions(labelled, root, RAW_LAYOUT, sort_within=["hour"])
     return stored_raw(batch.sparkSession, root, epoch=epoch_id)
 
 
