@@ -1,9 +1,10 @@
 """Bulk loads of delimited files into stored tables, all or nothing.
 
 A load reads every source with its declared schema (columns bound by
-position, strict parsing), forces a parse of every field of every row, writes
-all tables to a fresh incoming folder, and only then swaps them into place.
-A malformed row anywhere fails the load before any stored table is touched.
+position, strict parsing) and writes all tables to a fresh incoming folder in
+one pass that parses every field of every row; only then are they swapped
+into place. A malformed row anywhere fails the load before any stored table
+is touched, and the incoming folder this load created is removed.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.schemas import CASES_SCHEMA, SHOP_SCHEMAS
-from quarry.sources.delimited import MalformedInput, load_csv, validate_full_width
+from quarry.sources.delimited import MalformedInput, load_csv
 
 
 def _fs(spark: SparkSession, path: str):
@@ -46,10 +47,13 @@ def load_tables(spark: SparkSession, sources: Mapping[str, str], schemas: Mappin
     incoming = f"{target.rstrip('/')}/_incoming-{uuid.uuid4().hex[:12]}"
     for name, path in sources.items():
         df = load_csv(spark, path, schemas[name], header=header, sep=sep)
-        validate_full_width(df)
         try:
+            # Writing every column parses every field of every row once; in
+            # strict mode the first malformed row aborts the write.
             df.write.parquet(f"{incoming}/{name}")
         except Exception as exc:
+            fs, Path = _fs(spark, incoming)
+            fs.delete(Path(incoming), True)
             raise MalformedInput(f"{name}: {str(exc).splitlines()[0]}") from exc
     swap_into_place(spark, incoming, target, list(sources))
     counts = [

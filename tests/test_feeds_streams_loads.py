@@ -163,6 +163,7 @@ def test_case_files_stack_by_position_and_a_short_file_fails(spark, tmp_path):
     with pytest.raises(MalformedInput):
         consolidate_cases(spark, files, target)
     assert spark.read.parquet(f"{target}/cases").count() == 3
+    assert sorted(os.listdir(target)) == ["cases"]
 
 
 def test_shop_load_round_trips_every_value(spark, sf0001, tmp_path):
