@@ -27,7 +27,11 @@ RESPONSE_SCHEMA = "venue string, fetched_at timestamp, landed_at timestamp, stat
 
 
 def response_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Responses read as a stream from Parquet files under ``source`` (oldest files first)."""
+    """Responses read as a stream from Parquet files under ``source`` (oldest files first).
+
+    The session clock is pinned to UTC, in which all feed periods are defined.
+    """
+    T.in_utc(spark)
     reader = spark.readStream.schema(RESPONSE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -186,3 +186,15 @@ def test_shop_load_fails_whole_on_a_malformed_row(spark, sf0001, tmp_path):
     with pytest.raises(MalformedInput):
         load_shop(spark, delivery, target)
     assert spark.read.parquet(f"{target}/shop_order_status").count() == 5
+
+
+def test_trade_periods_are_utc_whatever_the_session_zone(spark, sf001, tmp_path):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        resp = read_table(spark, sf001, "feed_responses")
+        landing, hourly = str(tmp_path / "landing"), str(tmp_path / "hourly")
+        T.land_raw(resp, landing)
+        rows = T.compact_hour(spark, landing, hourly, "2022-06-10 13:00:00")
+        assert_matches_sql(rows, T.COMPACT_HOUR_SQL, sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
