@@ -53,13 +53,13 @@ def _orders_per_cart(shop: Shop) -> DataFrame:
 
 
 def _known_products(shop: Shop) -> DataFrame:
-    """Distinct product ids, for an existence check after aggregation.
+    """Product ids (unique in the product table), for an existence check after aggregation.
 
-    An inner join with distinct ids keeps the check above the aggregate; a
-    semi join would be pushed below it and shuffle every cart line by
-    product when the product table is too large to broadcast.
+    An inner join keeps the check above the aggregate; a semi join would be
+    pushed below it and shuffle every cart line by product when the product
+    table is too large to broadcast.
     """
-    return shop.products.select("product_id").distinct()
+    return shop.products.select("product_id")
 
 
 # --- Filters ---------------------------------------------------------------
@@ -574,20 +574,19 @@ ORDER BY p.product_id
 def phone_search(shop: Shop, pattern: str = "%adb%", k: int = 5) -> DataFrame:
     """Users whose phone matches the LIKE ``pattern``, ranked by orders.
 
-    The user filter is applied first; carts and orders are reduced to those of
-    the matching users by semi joins before anything is counted.
+    The user filter is applied first and only the matching users' carts meet
+    the orders: one join and one aggregation give both counts (a cart with
+    two orders is two joined rows).
     """
     users = shop.users.where(F.col("phone_number").like(pattern)).select("user_id", "first_name", "phone_number")
-    carts = shop.carts.select("cart_id", "users_user_id").join(
-        users.select(F.col("user_id").alias("users_user_id")), "users_user_id", "left_semi"
+    carts = shop.carts.select("cart_id", F.col("users_user_id").alias("user_id")).join(
+        users.select("user_id"), "user_id", "left_semi"
     )
-    orders = shop.orders.select(F.col("carts_cart_id").alias("cart_id")).join(carts.select("cart_id"), "cart_id", "left_semi")
-    per_cart = orders.groupBy("cart_id").agg(F.count(F.lit(1)).alias("n_orders"))
-    n = F.coalesce(F.col("n_orders"), F.lit(0))
+    orders = shop.orders.select(F.col("carts_cart_id").alias("cart_id"), "order_id")
     per_user = (
-        carts.join(per_cart, "cart_id", "left")
-        .groupBy(F.col("users_user_id").alias("user_id"))
-        .agg(F.sum(F.greatest(n, F.lit(1))).alias("card_num"), F.sum(n).alias("order_num"))
+        carts.join(orders, "cart_id", "left")
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("card_num"), F.count("order_id").alias("order_num"))
     )
     ranked = users.join(per_user, "user_id", "left").select(
         "user_id",
