@@ -1,0 +1,8 @@
+"""quarry: shop, film, rental, trade-feed, text and stock-ledger jobs as Spark DataFrame plans.
+
+Jobs live in :mod:`quarry.plans` (batch) and :mod:`quarry.streaming`
+(restartable streams); reusable pieces are in :mod:`quarry.operators`,
+:mod:`quarry.functions` and :mod:`quarry.sources`.
+"""
+
+__version__ = "0.1.0"

@@ -1,9 +1,9 @@
 """Declared-schema checks: NULL and duplicate keys, orphans, overlong strings.
 
 The shop declares keys, foreign keys and string lengths that plain Parquet
-does not enforce; this report finds the rows that break them. Each table is
-scanned once for its NULL-key and length counts; duplicate keys are a grouped
-count; orphans compare the distinct foreign-key values (a hot value collapses
+does not enforce; this report finds the rows that break them. Each table's
+NULL keys, duplicate keys and overlong strings come from one grouped pass;
+orphans compare the distinct foreign-key values (a hot value collapses
 map-side) with the parent keys by an anti join.
 """
 
@@ -58,28 +58,38 @@ SHOP_CONSTRAINTS = {
 RESULT_COLUMNS = ["table_name", "column_name", "kind", "violations"]
 
 
-def _row_checks(name: str, df: DataFrame, spec: TableSpec) -> DataFrame | None:
-    """NULL keys and overlong strings of one table, counted in one scan and unpivoted."""
-    checks = []
-    if spec.key:
-        checks.append((spec.key, "null_key", F.count(F.when(F.col(spec.key).isNull(), 1))))
-    for col, limit in spec.max_lengths.items():
-        checks.append((col, "too_long", F.count(F.when(F.char_length(col) > limit, 1))))
-    if not checks:
-        return None
-    counts = df.agg(*[c.alias(f"c{i}") for i, (_, _, c) in enumerate(checks)])
+def _unpivot(name: str, counts: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
+    """One-row ``counts`` (columns named in ``checks``) to rows of ``table, column, kind, violations``."""
     rows = F.array(*[
-        F.struct(F.lit(col).alias("column_name"), F.lit(kind).alias("kind"), F.col(f"c{i}").alias("violations"))
-        for i, (col, kind, _) in enumerate(checks)
+        F.struct(F.lit(col).alias("column_name"), F.lit(kind).alias("kind"), F.col(alias).cast("bigint").alias("violations"))
+        for col, kind, alias in checks
     ])
     return counts.select(F.inline(rows)).select(F.lit(name).alias("table_name"), "column_name", "kind", "violations")
 
 
-def _duplicate_keys(name: str, df: DataFrame, key: str) -> DataFrame:
-    repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
-    return repeated.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(name).alias("table_name"), F.lit(key).alias("column_name"), F.lit("duplicate_key").alias("kind"), "violations"
-    )
+def _key_and_length_checks(name: str, df: DataFrame, spec: TableSpec) -> DataFrame | None:
+    """NULL keys, duplicate keys and overlong strings of one table in one pass.
+
+    With a key, rows are grouped by it (partial counts run map-side, so a hot
+    key collapses before the shuffle); the NULL key is its own group. Without
+    a key the length checks are a plain aggregate.
+    """
+    longs = [(col, limit, f"_long{i}") for i, (col, limit) in enumerate(spec.max_lengths.items())]
+    long_counts = [F.count(F.when(F.char_length(col) > limit, 1)).alias(alias) for col, limit, alias in longs]
+    checks = [(col, "too_long", alias) for col, _, alias in longs]
+    if spec.key:
+        key = F.col(spec.key)
+        per_key = df.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_rows"), *long_counts)
+        summary = per_key.agg(
+            F.coalesce(F.sum(F.when(F.col("_key").isNull(), F.col("_rows"))), F.lit(0)).alias("_null"),
+            F.count(F.when(F.col("_key").isNotNull() & (F.col("_rows") > 1), 1)).alias("_dup"),
+            *[F.coalesce(F.sum(alias), F.lit(0)).alias(alias) for _, _, alias in longs],
+        )
+        checks = [(spec.key, "null_key", "_null"), (spec.key, "duplicate_key", "_dup")] + checks
+        return _unpivot(name, summary, checks)
+    if not longs:
+        return None
+    return _unpivot(name, df.agg(*long_counts), checks)
 
 
 def _orphans(name: str, df: DataFrame, col: str, parent: DataFrame, parent_key: str) -> DataFrame:
@@ -95,11 +105,9 @@ def constraint_violations(tables: dict[str, DataFrame], constraints: dict[str, T
     parts: list[DataFrame] = []
     for name, spec in constraints.items():
         df = tables[name]
-        checks = _row_checks(name, df, spec)
+        checks = _key_and_length_checks(name, df, spec)
         if checks is not None:
             parts.append(checks)
-        if spec.key:
-            parts.append(_duplicate_keys(name, df, spec.key))
         for col, (parent_name, parent_key) in spec.foreign.items():
             parts.append(_orphans(name, df, col, tables[parent_name], parent_key))
     result = parts[0]
