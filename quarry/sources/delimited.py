@@ -35,8 +35,9 @@ def load_csv(
     """Strict CSV load: every row must have the schema's width and types.
 
     Rows are bound by position. ``FAILFAST`` raises on the first bad row when
-    the data is read; :func:`validate_full_width` forces that read over every
-    column before anything is written.
+    the data is read. A count or a pruned projection does not parse every
+    field, so a load either writes every column (which parses them all) or
+    calls :func:`validate_full_width` before it stores anything.
     """
     return spark.read.csv(
         path,
