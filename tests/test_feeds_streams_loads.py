@@ -198,3 +198,41 @@ def test_trade_periods_are_utc_whatever_the_session_zone(spark, sf001, tmp_path)
         assert_matches_sql(rows, T.COMPACT_HOUR_SQL, sf001)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def _two_runs_of_responses(spark, sf0001, tmp_path, start):
+    resp = read_table(spark, sf0001, "feed_responses").select("venue", "fetched_at", "landed_at", "status", "body")
+    source = str(tmp_path / "src")
+    late = F.col("landed_at") > F.lit("2022-06-11 00:00:00").cast("timestamp")
+    _feed_twice([resp.where(~late), resp.where(late)], source, lambda: start(S.response_stream(spark, source, 1)))
+    return resp
+
+
+def test_hourly_compaction_stream_equals_batch_for_every_hour(spark, sf0001, tmp_path):
+    base = str(tmp_path)
+    resp = _two_runs_of_responses(
+        spark, sf0001, tmp_path, lambda stream: S.compact_hours_stream(stream, f"{base}/raw", f"{base}/hourly", f"{base}/ck")
+    )
+    got = T.read_compacted(spark, f"{base}/hourly")
+    expected = T.normalized_records(resp).drop("landed_at")
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_late_routing_stream_keeps_every_record_once(spark, sf0001, tmp_path):
+    base = str(tmp_path)
+    resp = _two_runs_of_responses(
+        spark, sf0001, tmp_path, lambda stream: S.route_late_stream(stream, f"{base}/routed", f"{base}/ck")
+    )
+    got = S.routed_records(spark, f"{base}/routed")
+    expected = T.late_records(resp)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    assert spark.read.parquet(f"{base}/routed/late").count() == expected.where("late").count()
+
+
+def test_views_are_registered_and_dropped(spark):
+    from quarry.sources.sinks import drop_views, register_views
+
+    register_views({"made_up_view": spark.range(3)})
+    assert spark.table("made_up_view").count() == 3
+    drop_views(spark, ["made_up_view"])
+    assert "made_up_view" not in [t.name for t in spark.catalog.listTables()]
