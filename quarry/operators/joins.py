@@ -44,3 +44,20 @@ def keyless_left_join(left: DataFrame, right: DataFrame, condition: Column, max_
     place and is never shuffled.
     """
     return left.join(checked_broadcast(right, max_rows), condition, "left")
+
+
+def fan_out(df: DataFrame, condition: Column, values: DataFrame, column: str, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Repeat each row meeting ``condition`` once per row of the small table ``values``.
+
+    The same rows as a left outer join whose condition names only left
+    columns (rows not meeting it, or an empty ``values``, keep one row with
+    NULL), computed as a generator: ``values`` is size-checked and its
+    ``column`` becomes a literal array, so the rows are neither shuffled nor
+    reordered and an ordering of ``df`` carries over to the result.
+    """
+    if not has_at_most(values, max_rows):
+        raise DimensionTooLarge(f"table to fan out over has more than {max_rows} rows")
+    dtype = values.schema[column].dataType
+    items = [F.lit(r[0]).cast(dtype) for r in values.select(column).collect()]
+    listed = F.array(*items).cast(f"array<{dtype.simpleString()}>")
+    return df.select("*", F.explode_outer(F.when(condition, listed)).alias(column))

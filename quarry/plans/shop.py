@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import local_timestamp, month_first_midnight, strict_sum_where
-from quarry.operators.joins import keyless_left_join
+from quarry.operators.joins import fan_out
 from quarry.operators.ranking import top_k
 from quarry.plans.shop_tables import Shop
 from quarry.sources.sinks import materialize, snapshot_path
@@ -543,8 +543,10 @@ def status_fanout(shop: Shop, min_price: float = 100) -> DataFrame:
     lines, or a line without a known cart, gives one row with a NULL status.
     Matched lines come from an inner join (either side may be split when one
     product is hot); products without lines are added by an anti join against
-    distinct carted ids. The status table is size-checked and broadcast, so
-    the fan-out is a nested-loop join that never shuffles the lines.
+    distinct carted ids. Rows are sorted by product before the fan-out, which
+    is a generator over the size-checked status names, so the sort moves one
+    row per line rather than one per line and status, and the fanned rows
+    keep the order.
     """
     dear = shop.products.where(F.col("price") > min_price).select("product_id")
     lines = shop.cart_lines.select(F.col("products_product_id").alias("product_id"), "carts_cart_id")
@@ -555,9 +557,9 @@ def status_fanout(shop: Shop, min_price: float = 100) -> DataFrame:
     with_cart = matched.unionByName(unmatched).join(
         shop.carts.select("cart_id"), F.col("carts_cart_id") == F.col("cart_id"), "left"
     )
-    statuses = shop.order_status.select("status_name")
-    fanned = keyless_left_join(with_cart, statuses, F.col("cart_id").isNotNull())
-    return fanned.select("product_id", "carts_cart_id", "status_name").orderBy("product_id")
+    ordered = with_cart.select("product_id", "carts_cart_id", "cart_id").orderBy("product_id")
+    fanned = fan_out(ordered, F.col("cart_id").isNotNull(), shop.order_status, "status_name")
+    return fanned.select("product_id", "carts_cart_id", "status_name")
 
 
 STATUS_FANOUT_SQL = """
