@@ -273,6 +273,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "
     )
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that have the smallest id of their group, with all their columns.
+
+    Rows that share an id share a verdict; rows without an id always stay.
+    """
+    groups = near_duplicate_groups(docs, id_col, text)
+    surplus = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
+    return docs.join(surplus, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def run_near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table in folder ``root``."""
     return near_duplicate_groups(spark.read.parquet(f"{root}/documents.parquet"))

@@ -27,6 +27,11 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 # Code of each byte of a lower-cased word; white space adds nothing to a hash.
 WORD_CODE = np.where(SPACE, np.uint64(0), _BYTE_CODE[LOWER])
 
+# Terms are runs of ASCII letters, digits and non-ASCII bytes; marks are the other printable runs.
+TERM = np.zeros(256, dtype=bool)
+TERM[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+TERM_CODE = np.where(TERM, _BYTE_CODE[LOWER], np.uint64(0))
+
 
 @dataclass
 class Block:
@@ -102,3 +107,20 @@ def words(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each white-space-separated word (A-Z lower-cased) and the bounds of each text's words."""
     starts = word_starts(block, ~SPACE[block.data])
     return run_hashes(WORD_CODE[block.data], starts), np.searchsorted(starts, block.offsets)
+
+
+def terms(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`words`, for terms: punctuation separates words and is left out."""
+    starts = word_starts(block, TERM[block.data])
+    return run_hashes(TERM_CODE[block.data], starts), np.searchsorted(starts, block.offsets)
+
+
+def terms_and_marks(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of terms and of runs of punctuation in their order, where each starts, and each text's bounds."""
+    kind = np.where(TERM, 1, np.where(SPACE, 0, 2)).astype(np.uint8)[block.data]
+    begins = kind > 0
+    begins[1:] &= kind[1:] != kind[:-1]
+    firsts = block.offsets[:-1][block.offsets[:-1] < len(kind)]
+    begins[firsts] = kind[firsts] > 0
+    starts = np.flatnonzero(begins)
+    return run_hashes(WORD_CODE[block.data], starts), starts, np.searchsorted(starts, block.offsets)
