@@ -21,43 +21,24 @@ def register_random_between(spark: SparkSession, name: str = "random_between") -
     spark.sql(RANDOM_BETWEEN_SQL.format(name=name))
 
 
+# Each function filters the view of one DataFrame job: name, parameter, view, condition, returned columns.
 RENTAL_TABLE_FUNCTIONS = [
-    """
-CREATE OR REPLACE TEMPORARY FUNCTION get_car_model(pattern STRING)
-RETURNS TABLE (search_model STRING, car_numbers STRING)
-RETURN SELECT m.car_model, c.car_number
-       FROM rental_model m LEFT JOIN rental_car c ON m.model_id = c.model_id
-       WHERE m.car_model ILIKE pattern
-""",
-    """
-CREATE OR REPLACE TEMPORARY FUNCTION get_branch_city_customer(branch STRING)
-RETURNS TABLE (search_city STRING, search_customer STRING)
-RETURN SELECT concat(branch, ' ', upper(bc.city)), concat(upper(cu.customer_name), ' Phone: ', cu.customer_phone)
-       FROM rental_customer cu
-       JOIN rental_address a ON cu.address_id = a.address_id
-       JOIN rental_city ci ON a.city_id = ci.city_id
-       JOIN (SELECT ci2.city FROM rental_branch b
-             JOIN rental_address a2 ON b.address_id = a2.address_id
-             JOIN rental_city ci2 ON a2.city_id = ci2.city_id
-             WHERE b.branch_name = branch) bc ON ci.city = bc.city
-""",
-    """
-CREATE OR REPLACE TEMPORARY FUNCTION get_cars_from_model(make STRING)
-RETURNS TABLE (s_manufact STRING, s_cars STRING)
-RETURN SELECT concat_ws(' ', mf.manufacturer, m.car_model), c.car_number
-       FROM rental_manufacturer mf
-       JOIN rental_model m ON mf.manufacturer_id = m.manufacturer_id
-       JOIN rental_car c ON m.model_id = c.model_id
-       WHERE mf.manufacturer = make
-""",
+    ("get_car_model", "pattern", "plates_of_models", "search_model ILIKE pattern", ("search_model", "car_numbers")),
+    ("get_branch_city_customer", "branch", "customers_near_branches", "branch_name = branch", ("search_city", "search_customer")),
+    ("get_cars_from_model", "make", "plates_of_makes", "manufacturer = make", ("s_manufact", "s_cars")),
 ]
 
 
 def register_rental_functions(spark: SparkSession, rental) -> None:
     """Register the rental tables as ``rental_<table>`` views and the three search table functions."""
-    from quarry.plans.rental import RENTAL_TABLES
+    from quarry.plans import rental as jobs
 
-    for name in RENTAL_TABLES:
+    for name in jobs.RENTAL_TABLES:
         getattr(rental, name).createOrReplaceTempView(f"rental_{name}")
-    for statement in RENTAL_TABLE_FUNCTIONS:
-        spark.sql(statement)
+    for name, parameter, view, condition, columns in RENTAL_TABLE_FUNCTIONS:
+        getattr(jobs, view)(rental).createOrReplaceTempView(f"rental_{view}")
+        returned = ", ".join(f"{c} STRING" for c in columns)
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameter} STRING) RETURNS TABLE ({returned}) "
+            f"RETURN SELECT {', '.join(columns)} FROM rental_{view} WHERE {condition}"
+        )

@@ -70,9 +70,10 @@ def append(table: DataFrame, rows: DataFrame) -> DataFrame:
     return table.unionByName(rows, allowMissingColumns=True).select(*table.columns)
 
 
-def insert_if_absent(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Insert rows whose key is not yet present; existing rows win, and the first new row per key."""
-    first = rows.dropDuplicates([key])
+def insert_if_absent(table: DataFrame, rows: DataFrame, key: str, order: str | Column) -> DataFrame:
+    """Insert rows whose key is not yet present; existing rows win, then the first new row per key by ``order``."""
+    nth = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    first = rows.withColumn("_nth", nth).where("_nth = 1").drop("_nth")
     return table.unionByName(first.join(table.select(key), key, "left_anti").select(*table.columns))
 
 
@@ -133,9 +134,3 @@ def pair_images(old: DataFrame, new: DataFrame, key: str, cols: Sequence[str]) -
         diff = ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
         changed = diff if changed is None else changed | diff
     return o.join(n, key).where(changed)
-
-
-def write_next(df: DataFrame, path: str) -> DataFrame:
-    """Store the next snapshot of a table at a new ``path`` and return it as stored."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)

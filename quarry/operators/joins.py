@@ -30,11 +30,6 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df)
 
 
-def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it is provably small, else leave it to a shuffled join."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def keyless_left_join(left: DataFrame, right: DataFrame, condition: Column, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Left outer join whose condition names only left columns.
 

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import random_between, seeded_hash
 from quarry.operators.changes import ChangeRejected, assign_ids, guard, max_id
 from quarry.operators.ranking import top_k
+from quarry.session import new_run_dir
 from quarry.sources.delimited import load_csv
 from quarry.sources.sinks import materialize
+from quarry.sources.tables import read_table
 
 RENTAL_TABLES = ("manufacturer", "model", "car", "city", "address", "customer", "branch", "order")
 
@@ -284,27 +286,28 @@ def store_state_revenue(rental: Rental, path: str, refresh: bool = False, k: int
 
 def cars_by_model(rental: Rental, pattern: str = "model 1%") -> DataFrame:
     """Plates of models whose name matches ``pattern`` ignoring case; a model without cars gives NULL."""
-    models = rental.model.where(F.col("car_model").ilike(pattern)).select("model_id", "car_model")
-    return models.join(rental.car.select("model_id", "car_number"), "model_id", "left").select(
+    return plates_of_models(rental).where(F.col("search_model").ilike(pattern))
+
+
+def plates_of_models(rental: Rental) -> DataFrame:
+    """Every model name with its plates; a model without cars gives NULL."""
+    return rental.model.join(rental.car.select("model_id", "car_number"), "model_id", "left").select(
         F.col("car_model").alias("search_model"), F.col("car_number").alias("car_numbers")
     )
 
 
 def branch_customers(rental: Rental, branch: str = "Branch 1") -> DataFrame:
     """Customers living in any city with the same name as ``branch``'s city."""
-    branch_city = (
-        rental.branch.where(F.col("branch_name") == branch).select("address_id")
-        .join(rental.address.select("address_id", "city_id"), "address_id")
-        .join(rental.city.select("city_id", F.col("city").alias("search_city_name")), "city_id")
-        .select("search_city_name")
-    )
-    customer_city = (
-        rental.customer.select("customer_name", "customer_phone", "address_id")
-        .join(rental.address.select("address_id", "city_id"), "address_id")
-        .join(rental.city.select("city_id", "city"), "city_id")
-    )
-    return customer_city.join(branch_city, F.col("city") == F.col("search_city_name")).select(
-        F.concat(F.lit(branch + " "), F.upper("search_city_name")).alias("search_city"),
+    return customers_near_branches(rental).where(F.col("branch_name") == branch).drop("branch_name")
+
+
+def customers_near_branches(rental: Rental) -> DataFrame:
+    """``branch_name, search_city, search_customer`` for every branch and customer in cities of one name."""
+    placed = rental.address.select("address_id", "city_id").join(rental.city.select("city_id", "city"), "city_id")
+    branches = rental.branch.select("branch_name", "address_id").join(placed, "address_id").select("branch_name", "city")
+    customers = rental.customer.join(placed, "address_id").select("customer_name", "customer_phone", "city")
+    return customers.join(branches, "city").select(
+        "branch_name", F.concat("branch_name", F.lit(" "), F.upper("city")).alias("search_city"),
         F.concat(F.upper("customer_name"), F.lit(" Phone: "), F.col("customer_phone")).alias("search_customer"),
     )
 
@@ -326,11 +329,14 @@ def colocated_customers(rental: Rental) -> DataFrame:
 
 def cars_by_make(rental: Rental, make: str = "ASIA") -> DataFrame:
     """All cars of one maker, labelled ``maker model``."""
-    return (
-        rental.manufacturer.where(F.col("manufacturer") == make)
-        .join(rental.model, "manufacturer_id")
-        .join(rental.car.select("model_id", "car_number"), "model_id")
-        .select(F.concat_ws(" ", "manufacturer", "car_model").alias("s_manufact"), F.col("car_number").alias("s_cars"))
+    return plates_of_makes(rental).where(F.col("manufacturer") == make).drop("manufacturer")
+
+
+def plates_of_makes(rental: Rental) -> DataFrame:
+    """``manufacturer, s_manufact, s_cars`` for every car of a known model and maker."""
+    models = rental.manufacturer.join(rental.model, "manufacturer_id").select("model_id", "manufacturer", "car_model")
+    return rental.car.select("model_id", "car_number").join(models, "model_id").select(
+        "manufacturer", F.concat_ws(" ", "manufacturer", "car_model").alias("s_manufact"), F.col("car_number").alias("s_cars")
     )
 
 
@@ -343,21 +349,21 @@ def city_customers(rental: Rental) -> DataFrame:
 # --- Changes ---------------------------------------------------------------
 
 def loyalty_discount(rental: Rental, names: list[str] | None = None, cap: float = 0.3) -> DataFrame:
-    """Cut every price of each named customer by ``min(revenue div 1000, cap)``.
+    """Next order table with every price of each named customer cut by ``min(revenue div 1000, cap)``.
 
     Revenue is summed per customer name from the prices before the change;
-    the new price is the double product rounded half to even.
+    the new price is the double product rounded half to even. Orders of other
+    customers, of unknown ones and of those without revenue keep their price.
     """
-    customers = rental.customer.select("customer_id", "customer_name")
+    customers = rental.customer.where(F.col("customer_name").isNotNull()).select("customer_id", "customer_name")
     if names is not None:
         customers = customers.where(F.col("customer_name").isin(names))
-    orders = rental.order.select("order_id", "customer_id", "price", "period").join(customers, "customer_id")
-    per_name = orders.groupBy("customer_name").agg(F.sum(revenue()).alias("r"))
-    rate = F.when(F.col("r").isNotNull(), F.least(F.floor(F.col("r") / 1000).cast("double"), F.lit(cap)))
-    rated = per_name.select("customer_name", rate.alias("rate"))
-    return orders.join(rated, "customer_name").select(
-        "order_id", F.bround(F.col("price") * (F.lit(1.0) - F.col("rate")), 0).cast("int").alias("price")
-    )
+    spent = rental.order.groupBy("customer_id").agg(F.sum(revenue()).alias("r"))
+    per_name = spent.join(customers, "customer_id").groupBy("customer_name").agg(F.sum("r").alias("r"))
+    rate = F.least(F.floor(F.col("r") / 1000).cast("double"), F.lit(cap))
+    rated = per_name.where("r IS NOT NULL").join(customers, "customer_name").select("customer_id", rate.alias("_rate"))
+    price = F.bround(F.col("price") * (F.lit(1.0) - F.coalesce("_rate", F.lit(0.0))), 0).cast("int")
+    return rental.order.join(rated, "customer_id", "left").withColumn("price", price).select(*rental.order.columns)
 
 
 def remove_city(rental: Rental, name: str = "City 3") -> DataFrame:
@@ -377,15 +383,25 @@ def period_violations(rental: Rental, updates: DataFrame, minimum: int = 2) -> D
     ).select("order_id", "old_period", "new_period")
 
 
-def apply_period_updates(rental: Rental, updates: DataFrame, minimum: int = 2) -> DataFrame:
-    """Next order table with the new periods, or :class:`ChangeRejected` if any update violates the minimum."""
+def apply_period_updates(rental: Rental, updates: DataFrame, minimum: int = 2, order: str = "period") -> DataFrame:
+    """Next order table with the new periods, or :class:`ChangeRejected` if any update violates the minimum.
+
+    Of several updates of an order, the one with the largest ``order`` value counts.
+    """
     guard(period_violations(rental, updates, minimum), f"a period would fall below {minimum}")
-    new = updates.select("order_id", F.col("period").alias("_new"))
+    new = updates.groupBy("order_id").agg(F.max_by("period", order).alias("_new"))
     return rental.order.join(new, "order_id", "left").withColumn(
         "period", F.coalesce(F.col("_new"), F.col("period"))
     ).select(*rental.order.columns)
 
 
+def with_changed_orders(rental: Rental, changed: DataFrame) -> DataFrame:
+    """Next order table in full: ``changed(order_id, period, price)`` replaces those values."""
+    new = changed.select("order_id", F.struct("period", "price").alias("_new"))
+    pick = lambda c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c))
+    return rental.order.join(new, "order_id", "left").withColumns({c: pick(c) for c in ("period", "price")}).select(*rental.order.columns)
+
+
 def extension_discount(rental: Rental, updates: DataFrame, over: int = 20, factor: str = "0.8") -> DataFrame:
     """Apply period updates in ``seq`` order; each growth to above ``over`` scales the price by ``factor``.
 
@@ -395,7 +411,7 @@ def extension_discount(rental: Rental, updates: DataFrame, over: int = 20, facto
     orders = rental.order.select("order_id", "period", "price")
     ups = updates.select("seq", "order_id", F.col("period").alias("new")).join(orders.select("order_id", F.col("period").alias("start")), "order_id")
     w = Window.partitionBy("order_id").orderBy("seq")
-    steps = ups.withColumn("old", F.coalesce(F.lag("new").over(w), F.col("start")))
+    steps = ups.withColumn("old", F.when(F.row_number().over(w) == 1, F.col("start")).otherwise(F.lag("new").over(w)))
     per_order = steps.groupBy("order_id").agg(
         F.max_by("new", "seq").alias("period"),
         F.count(F.when((F.col("new") > F.col("old")) & (F.col("new") > over), 1)).alias("n"),
@@ -408,3 +424,26 @@ def extension_discount(rental: Rental, updates: DataFrame, over: int = 20, facto
     )
     price = F.when(F.col("n") > 0, scaled).otherwise(F.col("price")).cast("int")
     return per_order.join(orders.select("order_id", "price"), "order_id").select("order_id", F.col("period").cast("int").alias("period"), price.alias("price"))
+
+
+def customer_discount(customers: DataFrame, orders: DataFrame, name: str = "Customer name 1", cap: float = 0.3) -> DataFrame:
+    """Next order table with all prices of the customers called ``name`` cut by ``min(revenue div 1000, cap)``.
+
+    Revenue is what all customers of that exact name have spent before the change.
+    Prices are rounded half to even. Nothing changes when nobody has the name or no revenue is known.
+    """
+    named = customers.where(F.col("customer_name") == name).select("customer_id").distinct()
+    theirs = orders.join(named, "customer_id", "left_semi")
+    rate = theirs.agg(F.least(F.floor(F.sum(revenue()) / 1000).cast("double"), F.lit(cap)).alias("_rate"), F.sum(revenue()).alias("_known"))
+    rated = named.crossJoin(F.broadcast(rate.where("_known IS NOT NULL").select("_rate")))  # one row
+    price = F.bround(F.col("price") * (F.lit(1.0) - F.col("_rate")), 0).cast("int")
+    return orders.join(rated, "customer_id", "left").withColumn(
+        "price", F.when(F.col("_rate").isNotNull(), price).otherwise(F.col("price"))
+    ).select(*orders.columns)
+
+
+def run_customer_discount(spark: SparkSession, root: str) -> DataFrame:
+    """Write the next order table of the rental tables in folder ``root`` and return it."""
+    out = new_run_dir(spark, "rental_customer_discount")
+    customer_discount(read_table(spark, root, "rental_customers"), read_table(spark, root, "rental_orders")).write.parquet(out)
+    return spark.read.parquet(out)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.search import build_trigram_index, prefix_search, store_trigram_index, substring_search
-from quarry.sources.sinks import snapshot_path
+from quarry.sources.sinks import snapshot_path, source_version
 from quarry.sources.tables import read_table
 
 
@@ -29,7 +29,7 @@ USERS_BY_PHONE_PIECE_SQL = "SELECT user_id, phone_number FROM shop_users WHERE c
 
 
 def phone_index(spark: SparkSession, users: DataFrame, path: str, refresh: bool = False) -> DataFrame:
-    """The stored trigram index of users' phone numbers, built on first use."""
+    """The stored trigram index of users' phone numbers, built when ``path`` holds none yet."""
     return store_trigram_index(build_trigram_index(users, "user_id", "phone_number"), path, refresh)
 
 
@@ -39,5 +39,6 @@ def run_prefix_search(spark: SparkSession, root: str):
 
 def run_trigram_search(spark: SparkSession, root: str):
     users = read_table(spark, root, "shop_users")
-    index = phone_index(spark, users, snapshot_path(spark, root, "phone_trigrams"))
+    # An index belongs to one state of the table; changed files get a new one.
+    index = phone_index(spark, users, snapshot_path(spark, root, f"phone_trigrams-{source_version(users)}"))
     return users_by_phone_piece(users, index)

@@ -343,14 +343,6 @@ def never_carted(shop: Shop) -> DataFrame:
     )
 
 
-NEVER_CARTED_SQL = """
-SELECT p.product_id, cp.carts_cart_id
-FROM shop_products p LEFT JOIN shop_cart_lines cp ON p.product_id = cp.products_product_id
-WHERE cp.carts_cart_id IS NULL
-ORDER BY p.product_id
-"""
-
-
 def unordered_lines(shop: Shop) -> DataFrame:
     """Cart lines whose cart never reached an order, plus products never carted.
 
@@ -371,21 +363,10 @@ def unordered_lines(shop: Shop) -> DataFrame:
     return (
         unordered.unionByName(never)
         .select("product_id", "cart_id", F.lit(None).cast("bigint").alias("order_id"))
-        .orderBy("product_id")
+        .orderBy("product_id", "cart_id")
     )
 
 
-UNORDERED_LINES_SQL = """
-SELECT p.product_id, c.cart_id, o.order_id
-FROM shop_products p
-LEFT JOIN shop_cart_lines cp ON p.product_id = cp.products_product_id
-LEFT JOIN shop_carts c ON cp.carts_cart_id = c.cart_id
-LEFT JOIN shop_orders o ON c.cart_id = o.carts_cart_id
-WHERE o.order_id IS NULL
-ORDER BY p.product_id
-"""
-
-
 def top_carted(shop: Shop, k: int = 10) -> DataFrame:
     """Products on the most cart lines (lines with a cart id; repeats count)."""
     counts = (
@@ -397,16 +378,6 @@ def top_carted(shop: Shop, k: int = 10) -> DataFrame:
     return top_k(known, [F.col("order_number").desc(), F.col("products_product_id").asc()], k)
 
 
-TOP_CARTED_SQL = """
-SELECT cp.products_product_id, COUNT(cp.carts_cart_id) AS order_number
-FROM shop_products p JOIN shop_cart_lines cp ON p.product_id = cp.products_product_id
-GROUP BY cp.products_product_id
-HAVING COUNT(cp.carts_cart_id) > 0
-ORDER BY order_number DESC, cp.products_product_id
-LIMIT 10
-"""
-
-
 def top_ordered(shop: Shop, k: int = 10) -> DataFrame:
     """Products whose cart lines reached an order most often (any status).
 
@@ -425,18 +396,6 @@ def top_ordered(shop: Shop, k: int = 10) -> DataFrame:
     return top_k(known, [F.col("order_number").desc(), F.col("product_id").asc()], k)
 
 
-TOP_ORDERED_SQL = """
-SELECT p.product_id, COUNT(*) AS order_number
-FROM shop_products p
-JOIN shop_cart_lines cp ON p.product_id = cp.products_product_id
-JOIN shop_carts c ON cp.carts_cart_id = c.cart_id
-JOIN shop_orders o ON c.cart_id = o.carts_cart_id
-GROUP BY p.product_id
-ORDER BY order_number DESC, p.product_id
-LIMIT 10
-"""
-
-
 def _user_totals(shop: Shop) -> DataFrame:
     """Per user: cart rows after the join to orders (a cart with two orders counts twice) and orders."""
     per_cart = _orders_per_cart(shop)
@@ -460,18 +419,6 @@ def top_orderers(shop: Shop, k: int = 5) -> DataFrame:
     return ranked.select("first_name", "card_num", "order_num")
 
 
-TOP_ORDERERS_SQL = """
-SELECT u.first_name, COUNT(*) AS card_num, COUNT(o.order_id) AS order_num
-FROM shop_users u
-LEFT JOIN shop_carts c ON u.user_id = c.users_user_id
-LEFT JOIN shop_orders o ON c.cart_id = o.carts_cart_id
-WHERE c.cart_id IS NOT NULL
-GROUP BY u.user_id, u.first_name
-ORDER BY order_num DESC, u.user_id
-LIMIT 5
-"""
-
-
 def store_top_orderers(shop: Shop, path: str, refresh: bool = False, k: int = 5) -> DataFrame:
     """Keep :func:`top_orderers` as the stored snapshot ``top_5_users`` at ``path``.
 
@@ -499,16 +446,6 @@ def top_spenders(shop: Shop, k: int = 5) -> DataFrame:
     return top_k(per_name, [F.col("total_sum").desc(), F.col("first_name").asc_nulls_last()], k)
 
 
-TOP_SPENDERS_SQL = """
-SELECT u.first_name, COUNT(*) AS cart_num, CAST(SUM(c.total) AS DECIMAL(28,2)) AS total_sum
-FROM shop_users u JOIN shop_carts c ON u.user_id = c.users_user_id
-WHERE c.total IS NOT NULL
-GROUP BY u.first_name
-ORDER BY total_sum DESC, u.first_name NULLS LAST
-LIMIT 5
-"""
-
-
 def top_abandoners(shop: Shop, k: int = 5) -> DataFrame:
     """First names with the most carts that never became an order."""
     ordered = shop.orders.where(F.col("carts_cart_id").isNotNull()).select(F.col("carts_cart_id").alias("cart_id"))
@@ -524,18 +461,6 @@ def top_abandoners(shop: Shop, k: int = 5) -> DataFrame:
     return top_k(per_name, [F.col("cart_num").desc(), F.col("first_name").asc_nulls_last()], k)
 
 
-TOP_ABANDONERS_SQL = """
-SELECT u.first_name, COUNT(*) AS cart_num
-FROM shop_carts c
-LEFT JOIN shop_orders o ON c.cart_id = o.carts_cart_id
-JOIN shop_users u ON c.users_user_id = u.user_id
-WHERE o.order_id IS NULL
-GROUP BY u.first_name
-ORDER BY cart_num DESC, u.first_name NULLS LAST
-LIMIT 5
-"""
-
-
 def status_fanout(shop: Shop, min_price: float = 100) -> DataFrame:
     """Each line of a product dearer than ``min_price``, repeated for every status.
 
@@ -557,7 +482,7 @@ def status_fanout(shop: Shop, min_price: float = 100) -> DataFrame:
     with_cart = matched.unionByName(unmatched).join(
         shop.carts.select("cart_id"), F.col("carts_cart_id") == F.col("cart_id"), "left"
     )
-    ordered = with_cart.select("product_id", "carts_cart_id", "cart_id").orderBy("product_id")
+    ordered = with_cart.select("product_id", "carts_cart_id", "cart_id").orderBy("product_id", "carts_cart_id")
     fanned = fan_out(ordered, F.col("cart_id").isNotNull(), shop.order_status, "status_name")
     return fanned.select("product_id", "carts_cart_id", "status_name")
 

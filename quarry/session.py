@@ -37,16 +37,6 @@ def build_session(master: str | None = None, app_name: str = "quarry", conf: dic
     return builder.getOrCreate()
 
 
-def apply_job_settings(spark: SparkSession) -> None:
-    """Set the session-level SQL settings the jobs depend on."""
-    for key in (
-        "spark.sql.session.timeZone",
-        "spark.sql.ansi.enabled",
-        "spark.sql.sources.partitionOverwriteMode",
-    ):
-        spark.conf.set(key, RECOMMENDED_CONF[key])
-
-
 def store_root(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write when the caller gives no path.
 

@@ -110,6 +110,17 @@ def materialize(df: DataFrame, path: str, refresh: bool = False) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def source_version(df: DataFrame) -> str:
+    """Name of the state of the files behind ``df``: it changes when a file is added, removed or replaced."""
+    jvm, conf = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    state = hashlib.sha1()
+    for file in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(file)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        state.update(f"{file} {status.getLen()} {status.getModificationTime()};".encode())
+    return state.hexdigest()[:16]
+
+
 def snapshot_path(spark: SparkSession, source_root: str, name: str) -> str:
     """Where the snapshot ``name`` of the tables under ``source_root`` is kept."""
     digest = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:16]

@@ -16,7 +16,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     to Catalyst; nothing is cached here.
     """
     return spark.read.parquet(table_path(root, name))
-
-
-def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name) for name in names}

@@ -51,6 +51,39 @@ def test_loyalty_rate_is_zero_below_1000_and_capped_from_1000(spark):
     assert got == {1: 27, 2: 8, 3: 6, 4: 6}
 
 
+def test_loyalty_keeps_orders_of_unknown_and_unnamed_customers(spark):
+    customers = [(1, "Low", "+1-1", 1), (2, None, "+1-2", 1)]
+    orders = [(1, None, 500, 1, 1, 1, 10), (2, None, 500, 2, 1, 1, 10), (3, None, 500, 9, 1, 1, 10), (4, None, 500, None, 1, 1, 10)]
+    got = R.loyalty_discount(_rental(spark, orders, customers))
+    assert got.columns == _rental(spark, orders).order.columns
+    assert {x.order_id: x.price for x in got.collect()} == {1: 7, 2: 10, 3: 10, 4: 10}
+
+
+def test_discount_of_one_customer_leaves_other_orders(spark):
+    customers = spark.createDataFrame([(1, "Ann"), (2, "Ann"), (3, "ann")], "customer_id bigint, customer_name string")
+    orders = spark.createDataFrame(
+        [(1, 20, 15, 1), (2, 20, 45, 2), (3, 200, 45, 3), (4, 20, None, 1), (5, 9, 9, None)],
+        "order_id bigint, period int, price int, customer_id bigint",
+    )
+    after = {r.order_id: r.price for r in R.customer_discount(customers, orders, "Ann").collect()}
+    assert after == {1: 10, 2: 31, 3: 45, 4: None, 5: 9}
+    assert R.customer_discount(customers, orders, "Nobody").exceptAll(orders).isEmpty()
+
+
+def test_extension_after_an_unknown_period_does_not_count_as_growth(spark):
+    r = _rental(spark, [(1, None, 10, 1, 1, 1, 5), (2, None, 10, 1, 1, 1, 5)])
+    ups = spark.createDataFrame([(1, 1, None), (2, 1, 30)], "seq bigint, order_id bigint, period int")
+    changed = R.extension_discount(r, ups)
+    assert [(x.period, x.price) for x in changed.collect()] == [(30, 5)]
+    assert {x.order_id: (x.period, x.price) for x in R.with_changed_orders(r, changed).collect()} == {1: (30, 5), 2: (10, 5)}
+
+
+def test_big_spenders_and_demand_per_city(spark):
+    r = _rental(spark, [(1, None, 100, 1, 1, 1, 20), (2, None, 100, 1, 1, 2, 11), (3, None, 100, 2, 1, 2, 30)])
+    assert [tuple(x) for x in R.big_spenders(r).collect()] == [("Low", 3100, 2)]
+    assert sorted(tuple(x) for x in R.city_make_demand(r).collect()) == [("City 1", "A", 1), ("City 1", "B", 2)]
+
+
 def test_period_guard_cases(spark):
     r = _rental(spark, [(1, None, 5, 1, 1, 1, 5), (2, None, 5, 1, 1, 1, 5), (3, None, 1, 1, 1, 1, 5)])
     ups = spark.createDataFrame([(1, 1)], "order_id bigint, period int")
@@ -156,6 +189,26 @@ def test_transition_needs_known_non_paid_status(spark):
 LOG_SCHEMA = "seq bigint, op string, rolled_back boolean, category_id bigint, category_title string, category_description string"
 
 
+def test_payment_after_an_unknown_status_is_no_transition(spark):
+    shop = _tiny_shop(spark, orders=[(1, 10, 1, None, None, None, None)])
+    updates = spark.createDataFrame([(1, 1, None), (2, 1, 3)], "seq bigint, order_id bigint, new_status bigint")
+    assert C.transitions_per_order(shop, updates).isEmpty()
+
+
+def test_second_price_run_numbers_on(spark, tmp_path):
+    shop = _tiny_shop(
+        spark, products=[_product(1, 100.0), _product(2, None)], carts=[(10, None, None, None, None)],
+        orders=[(1, 10, 2, None, None, None, None)], lines=[(10, 1), (10, 2)],
+    )
+    updates = spark.createDataFrame([(1, 1, 3)], "seq bigint, order_id bigint, new_status bigint")
+    first = C.append_price_log(shop, updates, "2021-07-01 00:00:00", str(tmp_path / "log")).collect()
+    log = C.append_price_log(shop, updates, "2021-07-02 00:00:00", str(tmp_path / "log"))
+    assert sorted(r.id for r in first) == [1, 2, 3] and sorted(r.id for r in log.collect()) == [1, 2, 3, 4]
+    assert set(first) < set(log.collect())
+    changes = [(r.price_product_id, r.change_no, r.old_price) for r in C.price_history(log).collect()]
+    assert changes == [(1, 0, None), (1, 1, 100.0), (1, 2, 102.0), (2, 0, None)]
+
+
 def test_category_log_net_effect(spark, sf001):
     log = spark.createDataFrame([
         (1, "insert", False, 21, "Category 21", "Description 21"),
@@ -235,23 +288,24 @@ def _ledger(spark, products, moves):
     return inventory_ledger(p, m).orderBy("seq").collect()
 
 
-def test_ledger_quantity_and_price_changes(spark):
-    rows = _ledger(spark, [("p", 1000.0, 3)], [(1, "p", "subtract", 1, None), (2, "p", "add", 2, None), (3, "p", "reprice", None, 2000.0),
-                                               (4, "p", "sell", 1, None)])
-    assert [r.quantity_after for r in rows] == [2, 4, 4, 3]
-    assert rows[3].receipt == 2000.0
+def test_ledger_follows_interleaved_titles_and_prices(spark):
+    rows = _ledger(
+        spark,
+        [("lamp", 12.5, 6), ("rug", 80.0, 2)],
+        [(1, "rug", "reprice", None, 90.0), (2, "lamp", "sell", 4, None), (3, "rug", "sell", 1, None),
+         (4, "lamp", "add", 5, None), (5, "lamp", "reprice", None, 10.0), (6, "lamp", "sell", 7, None)],
+    )
+    assert [r.receipt for r in rows if r.receipt is not None] == [50.0, 90.0, 70.0]
+    assert [r.quantity_after for r in rows if r.title == "lamp"][-2:] == [7, None]
 
 
-def test_ledger_sales_and_rejection(spark):
+def test_ledger_refuses_what_stock_cannot_cover(spark):
     rows = _ledger(
         spark,
-        [("bike", 10.0, 3), ("plane", 20.0, 20)],
-        [(1, "bike", "sell", 2, None), (2, "plane", "sell", 3, None), (3, "bike", "sell", 200, None),
-         (4, "bike", "sell", 1, None), (5, "bike", "add", 1, None), (6, "ghost", "sell", 1, None)],
+        [("vase", 30.0, 5)],
+        [(1, "vase", "sell", 6, None), (2, "vase", "sell", 5, None), (3, "vase", "sell", 1, None), (4, "unlisted", "sell", 1, None)],
     )
-    assert [(r.accepted, r.receipt, r.quantity_after) for r in rows] == [
-        (True, 20.0, 1), (True, 60.0, 17), (False, None, 1), (True, 10.0, None), (False, None, None), (False, None, None),
-    ]
+    assert [(r.accepted, r.receipt) for r in rows] == [(False, None), (True, 150.0), (False, None), (False, None)]
 
 
 # --- Schema changes and SQL functions ---------------------------------------------

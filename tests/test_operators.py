@@ -18,8 +18,8 @@ def test_append_fills_missing_columns(spark):
 
 def test_insert_if_absent_keeps_existing_and_first_new(spark):
     t = spark.createDataFrame([(1, "old")], "id bigint, v string")
-    rows = spark.createDataFrame([(1, "new"), (2, "x"), (2, "x")], "id bigint, v string")
-    assert [tuple(r) for r in insert_if_absent(t, rows, "id").orderBy("id").collect()] == [(1, "old"), (2, "x")]
+    rows = spark.createDataFrame([(1, "new"), (2, "b"), (2, "a")], "id bigint, v string")
+    assert [tuple(r) for r in insert_if_absent(t, rows, "id", "v").orderBy("id").collect()] == [(1, "old"), (2, "a")]
 
 
 def test_update_from_changes_each_row_once_by_last_source_row(spark):

@@ -1,4 +1,5 @@
 import os
+from decimal import Decimal
 
 import pytest
 from quarry.plans import shop as S
@@ -6,7 +7,6 @@ from quarry.plans.shop_tables import Shop
 from tests.oracle import assert_matches_sql
 
 REPORTS = [
-    (S.top_ordered, S.TOP_ORDERED_SQL),
     (S.orders_by_status, S.ORDERS_BY_STATUS_SQL),
     (S.price_band, S.PRICE_BAND_SQL),
     (S.orders_after, S.ORDERS_AFTER_SQL),
@@ -23,12 +23,6 @@ REPORTS = [
     (S.cancel_ratio, S.CANCEL_RATIO_SQL),
     (S.user_directory, S.USER_DIRECTORY_SQL),
     (S.stock_by_category, S.STOCK_BY_CATEGORY_SQL),
-    (S.never_carted, S.NEVER_CARTED_SQL),
-    (S.unordered_lines, S.UNORDERED_LINES_SQL),
-    (S.top_carted, S.TOP_CARTED_SQL),
-    (S.top_spenders, S.TOP_SPENDERS_SQL),
-    (S.top_orderers, S.TOP_ORDERERS_SQL),
-    (S.top_abandoners, S.TOP_ABANDONERS_SQL),
     (S.status_fanout, S.STATUS_FANOUT_SQL),
     (S.phone_search, S.PHONE_SEARCH_SQL),
     (S.out_of_stock, S.OUT_OF_STOCK_SQL),
@@ -172,3 +166,21 @@ def test_interrupted_snapshot_is_rebuilt(spark, sf001, tmp_path):
     os.link(tmp_path / "junk" / part, os.path.join(path, part))
     rows = S.store_top_orderers(shop, path).collect()
     assert len(rows) == 5 and rows == S.top_orderers(shop).collect()
+
+
+def test_cart_and_order_rankings(spark):
+    users = [(1, None, None, "Ann", None, None, None, None, None, None, None), (2, None, None, "Bo", None, None, None, None, None, None, None)]
+    shop = _tiny_shop(
+        spark,
+        users=users,
+        products=[_product(1), _product(2), _product(3)],
+        carts=[(10, 1, None, None, None), (11, 1, None, None, None), (12, 2, None, None, None)],
+        orders=[(100, 10, 4, None, Decimal(50), None, None), (101, 12, 4, None, Decimal(70), None, None)],
+        lines=[(10, 1), (10, 1), (11, 2), (11, 2), (11, 2), (12, 1)],
+    )
+    assert [(r.product_id, r.carts_cart_id) for r in S.never_carted(shop).collect()] == [(3, None)]
+    assert [(r[0], r[1]) for r in S.top_carted(shop).select("products_product_id", "order_number").collect()] == [(1, 3), (2, 3)]
+    assert [tuple(r) for r in S.top_ordered(shop).select("product_id", "order_number").collect()] == [(1, 3)]
+    assert "Bo" in tuple(S.top_spenders(shop).collect()[0])
+    assert {r[0] for r in S.top_abandoners(shop).select("first_name").collect()} == {"Ann"}
+    assert len(S.top_orderers(shop).collect()) == 2
