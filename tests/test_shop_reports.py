@@ -174,7 +174,7 @@ def test_cart_and_order_rankings(spark):
         spark,
         users=users,
         products=[_product(1), _product(2), _product(3)],
-        carts=[(10, 1, None, None, None), (11, 1, None, None, None), (12, 2, None, None, None)],
+        carts=[(10, 1, None, Decimal(5), None), (11, 1, None, None, None), (12, 2, None, Decimal(9), None)],
         orders=[(100, 10, 4, None, Decimal(50), None, None), (101, 12, 4, None, Decimal(70), None, None)],
         lines=[(10, 1), (10, 1), (11, 2), (11, 2), (11, 2), (12, 1)],
     )
