@@ -56,3 +56,14 @@ def fan_out(df: DataFrame, condition: Column, values: DataFrame, column: str, ma
     items = [F.lit(r[0]).cast(dtype) for r in values.select(column).collect()]
     listed = F.array(*items).cast(f"array<{dtype.simpleString()}>")
     return df.select("*", F.explode_outer(F.when(condition, listed)).alias(column))
+
+
+def left_join_from_small(small: DataFrame, large: DataFrame, key: str) -> DataFrame:
+    """``small`` left outer joined with ``large`` on ``key``, for a small left side.
+
+    Spark can neither broadcast the left side of a left join nor split a hot key
+    of its right side. So the large table meets the small one in an inner join,
+    which allows both, and rows of ``small`` without a partner are added.
+    """
+    alone = small.join(large.select(key).distinct(), key, "left_anti")
+    return large.join(small, key).unionByName(alone, allowMissingColumns=True)

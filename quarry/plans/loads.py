@@ -9,7 +9,6 @@ is touched, and the incoming folder this load created is removed.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,45 +16,26 @@ from pyspark.sql import functions as F
 
 from quarry.schemas import CASES_SCHEMA, SHOP_SCHEMAS
 from quarry.sources.delimited import MalformedInput, load_csv
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return jvm.org.apache.hadoop.fs.Path(path).getFileSystem(conf), jvm.org.apache.hadoop.fs.Path
-
-
-def swap_into_place(spark: SparkSession, incoming: str, target: str, names) -> None:
-    """Replace ``target/<name>`` by ``incoming/<name>`` for every name, then drop the incoming folder."""
-    fs, Path = _fs(spark, target)
-    for name in names:
-        dst = Path(f"{target}/{name}")
-        if fs.exists(dst):
-            fs.delete(dst, True)
-        fs.mkdirs(dst.getParent())
-        if not fs.rename(Path(f"{incoming}/{name}"), dst):
-            raise OSError(f"could not move {name} into {target}")
-    fs.delete(Path(incoming), True)
+from quarry.sources.sinks import incoming_folder, swap_into_place
 
 
 def load_tables(spark: SparkSession, sources: Mapping[str, str], schemas: Mapping[str, str], target: str,
-                header: bool = False, sep: str = ",") -> DataFrame:
+                header: bool = False, sep: str = ",", line_breaks: bool | None = None) -> DataFrame:
     """Load each delimited source with its schema into ``target/<name>``; all or nothing.
 
-    Returns ``table_name, rows`` read back from the stored tables.
+    Returns ``table_name, rows`` read back from the stored tables. Replaced tables are set aside
+    as :func:`swap_into_place` says.
     """
-    incoming = f"{target.rstrip('/')}/_incoming-{uuid.uuid4().hex[:12]}"
-    for name, path in sources.items():
-        df = load_csv(spark, path, schemas[name], header=header, sep=sep)
-        try:
-            # Writing every column parses every field of every row once; in
-            # strict mode the first malformed row aborts the write.
-            df.write.parquet(f"{incoming}/{name}")
-        except Exception as exc:
-            fs, Path = _fs(spark, incoming)
-            fs.delete(Path(incoming), True)
-            raise MalformedInput(f"{name}: {str(exc).splitlines()[0]}") from exc
-    swap_into_place(spark, incoming, target, list(sources))
+    with incoming_folder(spark, target) as incoming:
+        for name, path in sources.items():
+            df = load_csv(spark, path, schemas[name], header=header, sep=sep, line_breaks=line_breaks)
+            try:
+                # Writing every column parses every field of every row once; in
+                # strict mode the first malformed row aborts the write.
+                df.write.parquet(f"{incoming}/{name}")
+            except Exception as exc:
+                raise MalformedInput(f"{name}: {str(exc).splitlines()[0]}") from exc
+        swap_into_place(spark, incoming, target, list(sources))
     counts = [
         spark.read.parquet(f"{target}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         for name in sources
@@ -72,17 +52,17 @@ def load_shop(spark: SparkSession, csv_root: str, target: str) -> DataFrame:
     return load_tables(spark, sources, SHOP_SCHEMAS, target, header=False)
 
 
-def shop_listing(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """A stored shop table in full (users, products and statuses are listed after a load)."""
-    return spark.read.parquet(f"{target.rstrip('/')}/{name}")
+def shop_listings(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The stored users, products and order statuses in full, to look through after a load."""
+    return {name: spark.read.parquet(f"{target.rstrip('/')}/{name}") for name in ("shop_users", "shop_products", "shop_order_status")}
 
 
 def consolidate_cases(spark: SparkSession, csv_dir: str, target: str, table: str = "cases") -> DataFrame:
     """Stack every case-count CSV under ``csv_dir`` by position under the fourteen fixed names.
 
     Header rows are skipped whatever their spelling; duplicates are kept; a
-    file of another width fails the load and leaves the stored table as it
+    file of another width or with a line break inside a value fails the load and leaves the stored table as it
     was. The stored table is replaced as a whole and returned as stored.
     """
-    load_tables(spark, {table: csv_dir}, {table: CASES_SCHEMA}, target, header=True)
+    load_tables(spark, {table: csv_dir}, {table: CASES_SCHEMA}, target, header=True, line_breaks=False)
     return spark.read.parquet(f"{target.rstrip('/')}/{table}")

@@ -19,6 +19,7 @@ from quarry.functions.columns import random_between, seeded_hash
 from quarry.operators.changes import ChangeRejected, assign_ids, guard, max_id
 from quarry.operators.ranking import top_k
 from quarry.session import new_run_dir
+from quarry.operators.joins import left_join_from_small
 from quarry.sources.delimited import load_csv
 from quarry.sources.sinks import materialize
 from quarry.sources.tables import read_table
@@ -291,7 +292,8 @@ def cars_by_model(rental: Rental, pattern: str = "model 1%") -> DataFrame:
 
 def plates_of_models(rental: Rental) -> DataFrame:
     """Every model name with its plates; a model without cars gives NULL."""
-    return rental.model.join(rental.car.select("model_id", "car_number"), "model_id", "left").select(
+    plates = left_join_from_small(rental.model.select("model_id", "car_model"), rental.car.select("model_id", "car_number"), "model_id")
+    return plates.select(
         F.col("car_model").alias("search_model"), F.col("car_number").alias("car_numbers")
     )
 
@@ -342,7 +344,7 @@ def plates_of_makes(rental: Rental) -> DataFrame:
 
 def city_customers(rental: Rental) -> DataFrame:
     """Every city with its customers; empty addresses and cities keep one NULL row."""
-    addresses = rental.city.select("city_id", "city").join(rental.address.select("address_id", "city_id"), "city_id", "left")
+    addresses = left_join_from_small(rental.city.select("city_id", "city"), rental.address.select("address_id", "city_id"), "city_id")
     return addresses.join(rental.customer.select("address_id", "customer_name"), "address_id", "left").select("city", "customer_name")
 
 

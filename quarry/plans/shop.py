@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import local_timestamp, month_first_midnight, strict_sum_where
-from quarry.operators.joins import fan_out
+from quarry.operators.joins import fan_out, left_join_from_small
 from quarry.operators.ranking import top_k
 from quarry.plans.shop_tables import Shop
 from quarry.sources.sinks import materialize, snapshot_path
@@ -280,7 +280,7 @@ SELECT CAST(canceled AS DOUBLE) / CAST(paid AS DOUBLE) AS ratio FROM sums
 def user_directory(shop: Shop) -> DataFrame:
     """First names and e-mails of all users, ordered by city, then first name (NULLs last)."""
     return shop.users.orderBy(
-        F.col("city").asc_nulls_last(), F.col("first_name").asc_nulls_last()
+        F.col("city").asc_nulls_last(), F.col("first_name").asc_nulls_last(), "user_id"
     ).select("first_name", "email")
 
 
@@ -667,17 +667,13 @@ def price_vs_category(shop: Shop) -> DataFrame:
     (NULL-safe), not a window: a title holding a large share of the products
     would otherwise be one window partition.
     """
-    joined = shop.categories.select(
-        F.col("category_id").alias("cat_id"), "category_title"
-    ).join(
-        shop.products.select("category_id", F.col("product_little").alias("product_title"), "price"),
-        F.col("cat_id") == F.col("category_id"),
-        "left",
-    )
+    priced = shop.products.select("category_id", F.col("category_id").alias("filed_under"), "product_id", F.col("product_little").alias("product_title"), "price")
+    joined = left_join_from_small(shop.categories.select("category_id", "category_title"), priced, "category_id")
     means = joined.groupBy(F.col("category_title").alias("mean_title")).agg(F.avg("price").alias("avarege"))
+    # Categories without products come last; the product id lets the sort split a hot category.
     return (
         joined.join(means, joined.category_title.eqNullSafe(means.mean_title), "left")
-        .orderBy(F.col("category_id").asc_nulls_last())
+        .orderBy(F.col("filed_under").asc_nulls_last(), "product_id")
         .select("category_title", "product_title", "price", "avarege")
     )
 

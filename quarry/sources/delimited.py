@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 
 class MalformedInput(ValueError):
@@ -28,9 +28,10 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def load_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType,
+    schema: StructType | str,
     header: bool = False,
     sep: str = ",",
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Strict CSV load: every row must have the schema's width and types.
 
@@ -38,7 +39,14 @@ def load_csv(
     the data is read. A count or a pruned projection does not parse every
     field, so a load either writes every column (which parses them all) or
     calls :func:`validate_full_width` before it stores anything.
+
+    A file whose quoted text may hold line breaks has to be read by one task.
+    ``line_breaks`` says whether that can be; by default it can where the schema has text
+    columns. With ``False``, a line break inside a value fails the load.
     """
+    if line_breaks is None:
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        line_breaks = any(isinstance(field.dataType, StringType) for field in declared)
     return spark.read.csv(
         path,
         schema=schema,
@@ -48,7 +56,7 @@ def load_csv(
         escape='"',
         enforceSchema=True,
         nullValue="",
-        multiLine=True,
+        multiLine=line_breaks,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )

@@ -8,7 +8,9 @@ partitions present in its input and never touches the rest of the folder.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,26 +62,65 @@ def write_partitions(
     partition. ``sort_within`` orders rows inside each file (after the
     clustering), so Parquet statistics can skip row groups on read.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    clustered = df.repartition(*by) if one_file_per_partition else df.hint("rebalance", *by)
+    if sort_within:
+        clustered = clustered.sortWithinPartitions(*by, *sort_within)
+    # Under dynamic overwrite task outputs go to a staging folder first, so
+    # the version-2 committer (tasks move their own files, in parallel)
+    # cannot expose partial output; the job commit only swaps partitions.
+    writer = (
+        clustered.write.mode("overwrite").partitionBy(*by).option("partitionOverwriteMode", "dynamic")
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    )
+    if fmt == "csv":
+        writer.options(**CSV_OPTIONS).option("header", header).csv(path)
+    else:
+        writer.format(fmt).save(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and its class of paths."""
+    path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return path_class(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path_class
+
+
+@contextmanager
+def incoming_folder(spark: SparkSession, target: str) -> Iterator[str]:
+    """A new folder beside ``target`` for output that is not complete yet; it is gone afterwards."""
+    incoming = f"{target.rstrip('/')}-incoming-{uuid.uuid4().hex[:12]}"
     try:
-        clustered = df.repartition(*by) if one_file_per_partition else df.hint("rebalance", *by)
-        if sort_within:
-            clustered = clustered.sortWithinPartitions(*by, *sort_within)
-        # Under dynamic overwrite task outputs go to a staging folder first, so
-        # the version-2 committer (tasks move their own files, in parallel)
-        # cannot expose partial output; the job commit only swaps partitions.
-        writer = (
-            clustered.write.mode("overwrite").partitionBy(*by)
-            .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-        )
-        if fmt == "csv":
-            writer.options(**CSV_OPTIONS).option("header", header).csv(path)
-        else:
-            writer.format(fmt).save(path)
+        yield incoming
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        fs, path = _file_system(spark, incoming)
+        fs.delete(path(incoming), True)
+
+
+def swap_into_place(spark: SparkSession, incoming: str, target: str, names: Sequence[str]) -> None:
+    """Move ``incoming/<name>`` to ``target/<name>`` for every name, or leave ``target`` as it was.
+
+    What stood there before is never deleted: it moves to a new folder
+    ``<target>-replaced-<id>``, which its owner may remove.
+    """
+    fs, path = _file_system(spark, target)
+    target = target.rstrip("/")
+    aside = f"{target}-replaced-{uuid.uuid4().hex[:12]}"
+    moved: list[tuple[str, str]] = []
+
+    def move(source: str, to: str) -> None:
+        fs.mkdirs(path(to).getParent())
+        if not fs.rename(path(source), path(to)):
+            raise OSError(f"could not move {source} to {to}")
+        moved.append((source, to))
+
+    try:
+        for name in names:
+            if fs.exists(path(f"{target}/{name}")):
+                move(f"{target}/{name}", f"{aside}/{name}")
+            move(f"{incoming}/{name}", f"{target}/{name}")
+    except Exception:
+        for source, to in reversed(moved):
+            fs.rename(path(to), path(source))
+        raise
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from quarry.plans import trades as T
 from quarry.plans.ledger import inventory_ledger
-from quarry.plans.loads import consolidate_cases, load_shop
+from quarry.plans.loads import consolidate_cases, load_shop, shop_listings
 from quarry.plans.shop_tables import SHOP_TABLE_NAMES
-from quarry.sources.delimited import MalformedInput
-from quarry.sources.sinks import CSV_OPTIONS
+from quarry.schemas import SHOP_SCHEMAS
+from quarry.sources.delimited import MalformedInput, load_csv
+from quarry.sources.sinks import CSV_OPTIONS, swap_into_place
 from quarry.sources.feeds import parse_responses
 from quarry.sources.tables import read_table
 from quarry.streaming import feeds as S
@@ -175,6 +176,9 @@ def test_shop_load_round_trips_every_value(spark, sf0001, tmp_path):
         src, got = read_table(spark, sf0001, name), spark.read.parquet(f"{target}/{name}")
         assert counts[name] == src.count()
         assert src.exceptAll(got).isEmpty() and got.exceptAll(src).isEmpty(), name
+    assert {n: df.count() for n, df in shop_listings(spark, target).items()} == {
+        n: counts[n] for n in ("shop_users", "shop_products", "shop_order_status")
+    }
 
 
 def test_shop_load_fails_whole_on_a_malformed_row(spark, sf0001, tmp_path):
@@ -236,3 +240,37 @@ def test_views_are_registered_and_dropped(spark):
     assert spark.table("made_up_view").count() == 3
     drop_views(spark, ["made_up_view"])
     assert "made_up_view" not in [t.name for t in spark.catalog.listTables()]
+
+
+def test_numbers_land_as_sent(spark, tmp_path):
+    # The response is made up for the test.
+    body = r'[{"timestamp": "a: 1.50, \"x\": 2.0", "size":1.10, "price": 0.00012, "grossValue": 12345678901234567890.5, "side": null, "symbol": -2e-7}]'
+    when = dt.datetime(2022, 6, 10, 12, 5)
+    responses = spark.createDataFrame([("osprey", when, when, 200, body)], S.RESPONSE_SCHEMA)
+    T.land_raw(responses, str(tmp_path), ["osprey"])
+    row = T.read_landed(spark, str(tmp_path), "osprey").first()
+    assert (row["size"], row.price, row.grossValue, row.symbol) == ("1.10", "0.00012", "12345678901234567890.5", "-2e-7")
+    assert (row.timestamp, row.side) == ('a: 1.50, "x": 2.0', None)
+
+
+def test_number_tables_load_in_several_tasks(spark, tmp_path):
+    _write_text(str(tmp_path / "lines.csv"), "1,2\n" * 50_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = load_csv(spark, str(tmp_path), SHOP_SCHEMAS["shop_cart_lines"])
+        assert lines.rdd.getNumPartitions() > 4 and lines.distinct().count() == 1 and lines.count() == 50_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_failed_swap_leaves_the_target_as_it_was(spark, tmp_path):
+    target, incoming = str(tmp_path / "tables"), str(tmp_path / "incoming")
+    for folder, names, rows in ((target, "ab", 1), (incoming, "a", 2)):
+        for name in names:
+            spark.range(rows).write.parquet(f"{folder}/{name}")
+    with pytest.raises(Exception, match="incoming/b"):
+        swap_into_place(spark, incoming, target, ["a", "b"])
+    assert [spark.read.parquet(f"{target}/{n}").count() for n in "ab"] == [1, 1]
+    swap_into_place(spark, incoming, target, ["a"])
+    assert [spark.read.parquet(f"{target}/{n}").count() for n in "ab"] == [2, 1]

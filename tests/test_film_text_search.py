@@ -2,6 +2,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import events as E
 from quarry.plans import film as FM
@@ -81,6 +82,25 @@ def test_export_writes_seven_readable_reports_and_reruns_identically(spark, sf00
     assert sorted(os.listdir(dst)) == sorted(FM.REPORTS)
 
 
+def test_failed_export_leaves_no_folder(spark, sf0001, tmp_path, monkeypatch):
+    films = Films.read(spark, sf0001)
+    reports = FM.film_reports(films, FM.popular_titles(films))
+    broken = spark.range(1).select(F.raise_error(F.lit("broken")).cast("string").alias("x"))
+    monkeypatch.setattr(FM, "film_reports", lambda *_: {**reports, "film_top_per_director": broken})
+    with pytest.raises(Exception, match="broken"):
+        FM.export_reports(films, str(tmp_path / "reports"))
+    assert os.listdir(tmp_path) == []
+
+
+def test_directors_from_a_crew_table(spark):
+    crew = spark.createDataFrame([("t1", "n1,n2"), ("t2", "n2"), ("t3", None)], "tconst string, directors string")
+    titles = spark.createDataFrame([(t, "movie", t.upper()) for t in ("t1", "t2", "t3")], "tconst string, titleType string, primaryTitle string")
+    ratings = spark.createDataFrame([("t1", 7.0), ("t2", 8.0), ("t3", 9.0)], "tconst string, averageRating float")
+    people = spark.createDataFrame([("n1", "Ada"), ("n2", "Bo")], "nconst string, primaryName string")
+    best = FM.top_per_director(Films(titles, ratings, None, people), directors=FM.crew_directors(crew))
+    assert sorted((r.Director, r["rank"], r.tconst) for r in best.collect()) == [("Ada", 1, "t1"), ("Bo", 1, "t2"), ("Bo", 2, "t1")]
+
+
 # --- Text -------------------------------------------------------------------
 
 TEXT_JOBS = [(TX.tokenize, TX.TOKENIZE_SQL), (TX.profile, TX.PROFILE_SQL), (TX.excerpts, TX.EXCERPTS_SQL)]

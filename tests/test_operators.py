@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.changes import append, insert_if_absent, update_from
-from quarry.operators.joins import DimensionTooLarge, checked_broadcast, keyless_left_join
+from quarry.operators.joins import DimensionTooLarge, checked_broadcast, keyless_left_join, left_join_from_small
 from quarry.operators.lists import explode_list
 from quarry.operators.ranking import top_k, top_n_per_group
 from quarry.plans.leads import build_leads, city_contacts
@@ -74,3 +74,10 @@ def test_lead_ids_are_consecutive_from_one(spark, sf0001):
 
     ids = sorted(r.potential_customer_id for r in build_leads(Shop.read(spark, sf0001)).collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_left_join_from_small_equals_a_left_join(spark):
+    small = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, name string")
+    large = spark.createDataFrame([(1, 10), (1, 11), (3, 12), (None, 13)], "k int, v int")
+    found = left_join_from_small(small, large, "k").select("k", "name", "v")
+    assert sorted(map(str, found.collect())) == sorted(map(str, small.join(large, "k", "left").collect()))
