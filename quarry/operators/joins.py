@@ -2,60 +2,45 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension that may be broadcast on a size check alone. A broadcast
-# copies the table to every executor, so the bound is in rows of a narrow table.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-class DimensionTooLarge(ValueError):
-    """A table meant to be broadcast holds more rows than its stated bound."""
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than that many plus one."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` after proving the table is small; raise otherwise.
-
-    Used for joins that have no key (every left row meets every right row), where
-    broadcasting the right side is the only plan that does not shuffle the left.
-    """
-    if not has_at_most(df, max_rows):
-        raise DimensionTooLarge(f"table to broadcast has more than {max_rows} rows")
-    return F.broadcast(df)
+# Rows of a narrow table that may be copied to every executor.
+BROADCAST_ROWS = 100_000
 
 
-def keyless_left_join(left: DataFrame, right: DataFrame, condition: Column, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def keyless_left_join(left: DataFrame, right: DataFrame, condition: Column, block_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Left outer join whose condition names only left columns.
 
     Every left row for which ``condition`` holds pairs with every right row; the
-    others keep one row with NULL right columns. Plans as a broadcast
-    nested-loop join over the checked right side, so the left side stays in
-    place and is never shuffled.
+    others keep one row with NULL right columns. A right side of up to ``block_rows``
+    rows is broadcast, so the left side stays in place. A larger one is cut into blocks
+    by a hash of its rows, and each left row visits every block through a join on the block's number.
     """
-    return left.join(checked_broadcast(right, max_rows), condition, "left")
+    if right.limit(block_rows + 1).count() <= block_rows:
+        return left.join(F.broadcast(right), condition, "left")
+    blocks = math.ceil(right.count() / block_rows)
+    numbered = right.withColumn("_block", F.pmod(F.xxhash64(*right.columns), F.lit(blocks)))
+    visits = left.where(condition).withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    alone = left.where(~F.coalesce(condition, F.lit(False)))
+    return visits.join(numbered, "_block").drop("_block").unionByName(alone, allowMissingColumns=True)
 
 
-def fan_out(df: DataFrame, condition: Column, values: DataFrame, column: str, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Repeat each row meeting ``condition`` once per row of the small table ``values``.
+def fan_out(df: DataFrame, condition: Column, values: DataFrame, column: str, most: int = 1_000) -> DataFrame:
+    """Repeat each row meeting ``condition`` once per row of ``values``; others keep one row with NULL.
 
-    The same rows as a left outer join whose condition names only left
-    columns (rows not meeting it, or an empty ``values``, keep one row with
-    NULL), computed as a generator: ``values`` is size-checked and its
-    ``column`` becomes a literal array, so the rows are neither shuffled nor
-    reordered and an ordering of ``df`` carries over to the result.
+    Up to ``most`` values become a literal array that a generator expands, so
+    rows are neither shuffled nor reordered and an ordering of ``df`` carries over to the
+    result. More values than that go through :func:`keyless_left_join`, which does not keep the order.
     """
-    if not has_at_most(values, max_rows):
-        raise DimensionTooLarge(f"table to fan out over has more than {max_rows} rows")
+    listed = values.select(column).limit(most + 1).collect()
+    if len(listed) > most:
+        return keyless_left_join(df, values.select(column), condition)
     dtype = values.schema[column].dataType
-    items = [F.lit(r[0]).cast(dtype) for r in values.select(column).collect()]
-    listed = F.array(*items).cast(f"array<{dtype.simpleString()}>")
-    return df.select("*", F.explode_outer(F.when(condition, listed)).alias(column))
+    items = F.array(*[F.lit(r[0]).cast(dtype) for r in listed]).cast(f"array<{dtype.simpleString()}>")
+    return df.select("*", F.explode_outer(F.when(condition, items)).alias(column))
 
 
 def left_join_from_small(small: DataFrame, large: DataFrame, key: str) -> DataFrame:

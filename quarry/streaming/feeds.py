@@ -78,6 +78,19 @@ def _touched_hours(this: DataFrame) -> list[str]:
     return [r.hour for r in this.select("hour").distinct().collect()]
 
 
+def _of_touched_hours(this: DataFrame, raw_root: str) -> DataFrame:
+    """All stored responses of the venues and hours that one stored micro-batch touches."""
+    touched = this.select("venue", "hour").distinct()
+    candidates = stored_raw(this.sparkSession, raw_root, hours=_touched_hours(this))
+    return candidates.join(touched, ["venue", "hour"], "left_semi").drop("hour", "epoch")
+
+
+def _write_hours(records: DataFrame, hourly_root: str) -> None:
+    """Replace the hours of ``records`` in the hourly store."""
+    rows = records.select("venue", F.date_format("hour", T.HOUR_LABEL).alias("hour"), *T.TRADE_COLUMNS)
+    write_partitions(rows, hourly_root, ["venue", "hour"])
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -110,46 +123,38 @@ def compact_hours_stream(stream: DataFrame, raw_root: str, hourly_root: str, che
     """Publish normalized trades per venue and hour, rebuilding each hour a batch touches."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
         this = store_epoch(batch, raw_root, epoch_id)
-        touched = this.select("venue", "hour").distinct()
-        candidates = stored_raw(spark, raw_root, hours=_touched_hours(this))
-        affected = candidates.join(touched, ["venue", "hour"], "left_semi").drop("hour", "epoch")
-        rows = T.normalized_records(affected).select(
-            "venue", F.date_format("hour", T.HOUR_LABEL).alias("hour"), *T.TRADE_COLUMNS
-        )
-        write_partitions(rows, hourly_root, ["venue", "hour"])
+        _write_hours(T.normalized_records(_of_touched_hours(this, raw_root)), hourly_root)
 
     return _run(stream, handle, checkpoint, available_now)
 
 
 # --- Late routing --------------------------------------------------------
 
-def route_late_stream(stream: DataFrame, out_root: str, checkpoint: str, grace_minutes: int = 60,
-                      available_now: bool = True) -> StreamingQuery:
-    """Write on-time records to ``out_root/on_time`` and late ones to ``out_root/late``.
+def route_late_stream(stream: DataFrame, raw_root: str, hourly_root: str, late_root: str, checkpoint: str,
+                      grace_minutes: int = 60, available_now: bool = True) -> StreamingQuery:
+    """Publish on-time records in the hourly store and late ones under ``late_root``.
 
-    Each batch writes its own epoch folder in both stores, so nothing is
-    dropped and a replayed batch does not duplicate rows.
+    The hourly store has the layout of :func:`compact_hours_stream`; hours that a batch
+    touches are rebuilt from all their on-time responses. Late records go to one
+    folder per batch. So nothing is dropped and a replayed batch adds nothing twice.
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        marked = T.mark_late(T.normalized_records(batch), grace_minutes).persist()
-        try:
-            for name, flag in (("on_time", False), ("late", True)):
-                part = marked.where(F.col("late") == flag)
-                part.write.mode("overwrite").parquet(f"{out_root}/{name}/epoch={epoch_id}")
-        finally:
-            marked.unpersist()
+        this = store_epoch(batch, raw_root, epoch_id)
+        hours = T.late_records(_of_touched_hours(this, raw_root), grace_minutes)
+        _write_hours(hours.where(~F.col("late")), hourly_root)
+        late = T.late_records(this.drop("hour", "epoch"), grace_minutes).where("late")
+        late.write.mode("overwrite").parquet(f"{late_root}/epoch={epoch_id}")
 
     return _run(stream, handle, checkpoint, available_now)
 
 
-def routed_records(spark: SparkSession, out_root: str) -> DataFrame:
+def routed_records(spark: SparkSession, hourly_root: str, late_root: str) -> DataFrame:
     """Both stores read back: ``venue, hour, time, ID, price, amount, type, late``."""
     schema = "venue string, hour timestamp, time timestamp, ID string, price double, amount double, type string, late boolean, epoch bigint"
-    parts = [spark.read.schema(schema).parquet(f"{out_root}/{name}") for name in ("on_time", "late")]
-    return parts[0].unionByName(parts[1]).drop("epoch")
+    late = spark.read.schema(schema).parquet(late_root).drop("epoch")
+    return T.read_compacted(spark, hourly_root).withColumn("late", F.lit(False)).unionByName(late)
 
 
 __all__ = [

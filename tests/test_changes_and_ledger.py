@@ -44,6 +44,35 @@ def test_model_name_under_two_makers_is_one_row(spark):
     assert [(x.car_model, x.order_number) for x in R.top_models(r).collect()] == [("Same", 2)]
 
 
+def test_city_dimension_numbers_distinct_pairs_on(spark):
+    rows = [("Ulm", "Ulm", "BW", "South"), ("Ulm", "Ulm", "BW", "South"), ("Ulm", "Ulm", "NO", "North"), ("X", None, None, "North")]
+    staging = spark.createDataFrame(rows, R.CITY_IMPORT_SCHEMA)
+    first = R.city_dimension(staging)
+    assert sorted(r.city_id for r in first.collect()) == [1, 2, 3]
+    assert {(r.city, r.state_name) for r in first.collect()} == {("Ulm", "South"), ("Ulm", "North"), (None, "North")}
+    assert sorted(r.city_id for r in R.city_dimension(staging, first).collect()) == [4, 5, 6]
+
+
+def test_models_keep_every_import_row_and_their_maker(spark):
+    rows = [(2000, "A", "one", None), (2001, "A", "one", None), (2002, "B", "two", None), (2003, None, "three", None)]
+    makers, models = R.maker_and_model_dimensions(spark.createDataFrame(rows, R.CAR_IMPORT_SCHEMA))
+    ids = {r.manufacturer: r.manufacturer_id for r in makers.collect()}
+    assert set(ids) == {"A", "B", None} and sorted(ids.values()) == [1, 2, 3]
+    found = models.collect()
+    assert sorted(r.model_id for r in found) == [1, 2, 3, 4]
+    assert sorted((r.car_model, str(r.manufacturer)) for r in found) == [("one", "A"), ("one", "A"), ("three", "None"), ("two", "B")]
+    assert all(r.manufacturer_id == ids[r.manufacturer] for r in found)
+
+
+def test_addresses_get_their_state_code_once(spark):
+    tables = dict.fromkeys(R.RENTAL_TABLES)
+    tables["city"] = spark.createDataFrame([(1, "Ulm", "South"), (2, "Kiel", "North")], "city_id long, city string, state_name string")
+    tables["address"] = spark.createDataFrame([(7, "Main 1", 1), (8, "Dock 2", 2), (9, "Lost 3", None)], "address_id long, address string, city_id long")
+    codes = spark.createDataFrame([("Ulm", "Ulm", "BW", "South")] * 3, R.CITY_IMPORT_SCHEMA)
+    found = sorted(tuple(r) for r in R.prefix_addresses(R.Rental(**tables), codes).select("address_id", "address").collect())
+    assert found == [(7, "BW Main 1"), (8, "Dock 2"), (9, "Lost 3")]
+
+
 def test_loyalty_rate_is_zero_below_1000_and_capped_from_1000(spark):
     # revenue 999 = 27 * 37 (price 27, period 37) and 1000 = 8 * 125
     orders = [(1, None, 37, 1, 1, 1, 27), (2, None, 0, 1, 1, 1, 8), (3, None, 125, 2, 1, 1, 8), (4, None, 0, 2, 1, 1, 8)]

@@ -225,12 +225,13 @@ def test_hourly_compaction_stream_equals_batch_for_every_hour(spark, sf0001, tmp
 def test_late_routing_stream_keeps_every_record_once(spark, sf0001, tmp_path):
     base = str(tmp_path)
     resp = _two_runs_of_responses(
-        spark, sf0001, tmp_path, lambda stream: S.route_late_stream(stream, f"{base}/routed", f"{base}/ck")
+        spark, sf0001, tmp_path,
+        lambda stream: S.route_late_stream(stream, f"{base}/raw", f"{base}/hourly", f"{base}/late", f"{base}/ck"),
     )
-    got = S.routed_records(spark, f"{base}/routed")
+    got = S.routed_records(spark, f"{base}/hourly", f"{base}/late")
     expected = T.late_records(resp)
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
-    assert spark.read.parquet(f"{base}/routed/late").count() == expected.where("late").count()
+    assert T.read_compacted(spark, f"{base}/hourly").count() == expected.where("not late").count()
 
 
 def test_views_are_registered_and_dropped(spark):

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.changes import append, insert_if_absent, update_from
-from quarry.operators.joins import DimensionTooLarge, checked_broadcast, keyless_left_join, left_join_from_small
+from quarry.operators.joins import fan_out, keyless_left_join, left_join_from_small
 from quarry.operators.lists import explode_list
 from quarry.operators.ranking import top_k, top_n_per_group
 from quarry.plans.leads import build_leads, city_contacts
@@ -36,14 +36,13 @@ def test_flatten_names_nested_fields_with_dots(spark):
     assert tuple(out.first()) == (1, "x", 2.0, "t")
 
 
-def test_keyless_left_join_pairs_only_matching_rows(spark):
+@pytest.mark.parametrize("limit", [1, 100])
+def test_keyless_joins_pair_only_matching_rows_at_any_size(spark, limit):
     left = spark.createDataFrame([(1, True), (2, False), (3, None)], "id bigint, ok boolean")
-    right = spark.createDataFrame([("a",), ("b",)], "s string")
-    rows = keyless_left_join(left, right, F.col("ok")).collect()
-    assert sorted((r.id, r.s) for r in rows if r.id == 1) == [(1, "a"), (1, "b")]
-    assert sorted((r.id, r.s) for r in rows if r.id != 1) == [(2, None), (3, None)]
-    with pytest.raises(DimensionTooLarge):
-        checked_broadcast(spark.range(10), max_rows=5)
+    right = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "s string")
+    expected = sorted([(1, "a"), (1, "b"), (1, "b"), (1, None), (2, None), (3, None)], key=str)
+    for joined in (keyless_left_join(left, right, F.col("ok"), limit), fan_out(left, F.col("ok"), right, "s", limit)):
+        assert sorted([(r.id, r.s) for r in joined.collect()], key=str) == expected
 
 
 def test_rankings_break_ties_by_key(spark):
