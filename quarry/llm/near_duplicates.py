@@ -122,6 +122,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_id": batch.column(0)[block.first:block.last],
                 "set_id": set_names(hashes, bounds),
                 "n_shingles": np.diff(bounds).astype(np.int64),
+                "text_hash": batch.column(2)[block.first:block.last],
             })
 
 
@@ -261,26 +262,39 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "
     id takes the smallest id of its component. Sets are told apart by 64-bit
     hashes. An empty table gives an empty result.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    described = stage(docs.mapInArrow(_describe, "doc_id long, set_id long, n_shingles long"), "shingle-sets")
+    return _grouped(docs, id_col, text).drop("text_hash")
+
+
+def _text_hash(text: str) -> Column:
+    return F.xxhash64(F.col(text).cast("string"))
+
+
+def _grouped(docs: DataFrame, id_col: str, text: str) -> DataFrame:
+    """The result of :func:`near_duplicate_groups` with a hash of each row's text."""
+    docs = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"), _text_hash(text).alias("text_hash")
+    )
+    described = stage(docs.mapInArrow(_describe, "doc_id long, set_id long, n_shingles long, text_hash long"), "shingle-sets")
     smallest = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     placed = smallest.join(near_duplicate_sets(docs), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     placed = stage(placed, "set-components")
     first = stage(placed.groupBy("component").agg(F.min("first_id").alias("component_id")), "component-ids")
     names = stage(placed.join(first, "component").select("set_id", "component_id"), "set-names")
     return described.join(names, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        "text_hash",
     )
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that have the smallest id of their group, with all their columns.
 
-    Rows that share an id share a verdict; rows without an id always stay.
+    Rows that share id and text share a verdict; rows without an id always stay.
     """
-    groups = near_duplicate_groups(docs, id_col, text)
-    surplus = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(surplus, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    surplus = _grouped(docs, id_col, text).where("doc_id <> component_id")
+    surplus = surplus.select(F.col("doc_id").alias(id_col), F.col("text_hash").alias("__text_hash")).distinct()
+    marked = docs.withColumn("__text_hash", _text_hash(text))
+    return marked.join(surplus, [id_col, "__text_hash"], "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def run_near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

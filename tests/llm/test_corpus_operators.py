@@ -84,6 +84,12 @@ def test_near_duplicate_filter_keeps_one_of_each_group(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c if n else i for i, n, c in _groups(texts)})
 
 
+def test_near_duplicate_filter_judges_rows_of_a_repeated_id_apart(spark):
+    copied = "one text that two rows hold in full"
+    rows = spark.createDataFrame([(3, copied), (5, copied), (5, "quite another text with the same id")], "doc_id long, text string")
+    assert sorted(map(tuple, near_duplicates.drop_near_duplicates(rows).collect())) == sorted([(3, copied), (5, "quite another text with the same id")])
+
+
 def test_exact_duplicates_and_later_batches(spark, docs, none):
     index = exact_duplicates.new_index(spark)
     first = exact_duplicates.exact_duplicates(docs, index).collect()
