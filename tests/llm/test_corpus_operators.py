@@ -192,6 +192,18 @@ def test_url_rules_and_models(spark):
     assert url_filter.judge_urls(frame.limit(0)).isEmpty()
 
 
+def test_url_models_tell_single_digits_and_letter_case_apart(spark):
+    # Addresses are made up for the test.
+    for blocked, allowed in (("1", "7"), ("Q", "q")):
+        rules = (url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "org", f"/en/{blocked}"))
+        known = [f"http://site.org/en/{c}{i}" for i in range(200, 300) if i != 251 for c in (blocked, allowed)]
+        free = [f"http://site.net/en/{allowed}251", f"http://site.net/en/{blocked}251", f"HTTP://Site.NET/en/{blocked}251"]
+        frame = spark.createDataFrame(list(enumerate(free + known)), "page_id long, url string")
+        found = {r.page_id: r for r in url_filter.judge_urls(frame, rules).collect()}
+        assert [found[i].verdict for i in range(3)] == ["allow", "block", "block"]
+        assert found[1].score == found[2].score
+
+
 def test_maximal_segments_equal_a_full_search():
     rng = np.random.default_rng(1)
     for _ in range(200):
