@@ -3,7 +3,7 @@
 A seed hashes the words at the set places of a mask and ignores the others, so a
 passage with single replaced words still shares seeds with its source. Seeds of all
 benchmark items are joined with those of all text positions; around each hit the
-whole item is then laid over the text and equal words are counted.
+whole item is then laid over the text, equal words are counted and the longest equal stretch is sought.
 """
 
 from __future__ import annotations
@@ -19,8 +19,11 @@ from quarry.llm.exact_duplicates import text_digest
 # Places of a window that count (1) and that may differ (0).
 MASKS = ("1101100101", "1010011011")
 SPAN = len(MASKS[0])
-# Share of an item's words that must stand at their places.
+# An item counts with this share of its words at their places, or with a stretch of so many
+# equal words, where each differing word in between takes the given number off.
 LEAST_SHARE = 0.5
+LEAST_STRETCH = 13
+DIFFERING_COSTS = 2
 # Seeds in one broadcast, about 40 bytes each; larger benchmarks are searched in several blocks.
 BLOCK_SEEDS = 1_000_000
 
@@ -42,11 +45,22 @@ def _windows(rows: DataFrame) -> DataFrame:
     )
 
 
+def _longest_stretch(same: Column) -> Column:
+    """Most equal words in a row of ``same``, less ``DIFFERING_COSTS`` for each differing one among them."""
+
+    def longer(so_far: Column, equal: Column) -> Column:
+        here = so_far["here"] + F.when(equal, 1).otherwise(-DIFFERING_COSTS)
+        return F.struct(F.greatest(here, F.lit(0)).alias("here"), F.greatest(here, so_far["most"]).alias("most"))
+
+    return F.aggregate(same, F.struct(F.lit(0).alias("here"), F.lit(0).alias("most")), longer, lambda end: end["most"])
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, item_id, item_words, shared_words, share, first_word`` for each item that a text holds.
+    """``key, item_id, item_words, shared_words, share, first_word`` for each item that a text holds in whole or in part.
 
     An item counts when at least half of its words stand in the text at the same
-    distances from each other; ``first_word`` is where it would begin. Words are
+    distances from each other, or a stretch of 13 words or more with few others among them, however
+    long the item is; ``first_word`` is where it would begin. Words are
     compared in lower case without punctuation. Items of fewer words than a mask are too short to tell from common
     speech and are never found; null texts hold nothing. Repeated keys or item ids share one row.
     """
@@ -66,14 +80,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     # Items are fewer than their seeds; Spark broadcasts them when they are small.
     laid = found.join(items, "item_id")
     cut = F.greatest(-F.col("first_word"), F.lit(0))
-    equal = F.size(F.filter(F.zip_with("passage", F.slice("words", cut + 1, F.size("words")), lambda a, b: a == b), lambda same: same))
-    best = laid.select("__key", "item_id", F.size("words").alias("item_words"), "first_word", equal.alias("shared_words")).groupBy(
-        "__key", "item_id"
-    ).agg(F.max(F.struct("shared_words", "item_words", -F.col("first_word"))).alias("best"))
+    same = F.zip_with("passage", F.slice("words", cut + 1, F.size("words")), lambda a, b: a == b)
+    laid = laid.select("__key", "item_id", F.size("words").alias("item_words"), "first_word", same.alias("same"))
+    laid = laid.withColumn("shared_words", F.size(F.filter("same", lambda equal: equal)))
+    held = laid.where((F.col("shared_words") >= LEAST_SHARE * F.col("item_words")) | (_longest_stretch(F.col("same")) >= LEAST_STRETCH))
+    best = held.groupBy("__key", "item_id").agg(F.max(F.struct("shared_words", "item_words", -F.col("first_word"))).alias("best"))
     return best.select(
         F.col("__key").alias(key), "item_id", "best.item_words", "best.shared_words",
         (F.col("best.shared_words") / F.col("best.item_words")).alias("share"), (-F.col("best.col3")).alias("first_word"),
-    ).where(F.col("share") >= LEAST_SHARE)
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:

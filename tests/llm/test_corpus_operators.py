@@ -160,6 +160,21 @@ def test_benchmark_items_are_found_with_replaced_words(spark, none):
     assert decontamination.benchmark_overlaps(none, bench).isEmpty()
 
 
+def test_parts_of_benchmark_items_are_found(spark):
+    rng = random.Random(9)
+    long, item = _words(rng, 300), _words(rng, 42)
+    rows = [
+        (1, " ".join(_words(rng, 20) + long[150:250] + _words(rng, 20))),
+        (2, " ".join([*item[:14], "more", *item[14:28], "more", *item[28:]])),
+        (3, " ".join(_words(rng, 20) + long[150:162] + _words(rng, 20))),
+    ]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(item))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.shared_words for r in decontamination.benchmark_overlaps(frame, bench).collect()}
+    assert found.keys() == {(1, 1), (2, 2)} and found[1, 1] >= 100 and found[2, 2] >= 14
+    assert [r.doc_id for r in decontamination.drop_contaminated(frame, bench).collect()] == [3]
+
+
 def test_token_counts_add_up_to_the_whole_encoding(docs, texts, none):
     encoding, _ = token_counts._encoding(open(RANKS, "rb").read())
     for crossing in ("first", "last"):
