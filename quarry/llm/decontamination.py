@@ -4,6 +4,7 @@ A seed hashes the words at the set places of a mask and ignores the others, so a
 passage with single replaced words still shares seeds with its source. Seeds of all
 benchmark items are joined with those of all text positions; around each hit the
 whole item is then laid over the text, equal words are counted and the longest equal stretch is sought.
+Items shorter than a mask are found by one seed over all their words.
 """
 
 from __future__ import annotations
@@ -28,20 +29,19 @@ DIFFERING_COSTS = 2
 BLOCK_SEEDS = 1_000_000
 
 
-def _seeds(words: Column, at: Column) -> Column:
-    """Hashes of the window at ``at``, one per mask."""
-    return F.array(*[
-        F.xxhash64(F.lit(m), *[F.get(words, at + i) for i, set_ in enumerate(mask) if set_ == "1"])
-        for m, mask in enumerate(MASKS)
-    ])
+def _seed(words: Column, at: Column, mask: str) -> Column:
+    """Hash of the window at ``at`` under ``mask``; null where the window reaches beyond the last word."""
+    places = [F.get(words, at + i) for i, set_ in enumerate(mask) if set_ == "1"]
+    return F.when(at + len(mask) <= F.size(words), F.xxhash64(F.lit(mask), *places))
 
 
-def _windows(rows: DataFrame) -> DataFrame:
-    """A row per seed of ``rows``, which have an array ``words``; texts shorter than a mask give none."""
-    last = F.size("words") - SPAN
+def _windows(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
+    """A row per seed of ``rows``, which have an array ``words``; texts shorter than all ``masks`` give none."""
+    last = F.size("words") - min(map(len, masks))
     return (
         rows.where(last >= 0).select("*", F.explode(F.sequence(F.lit(0), last)).alias("at"))
-        .select("*", F.explode(_seeds(F.col("words"), F.col("at"))).alias("seed"))
+        .select("*", F.explode(F.array(*[_seed(F.col("words"), F.col("at"), m) for m in masks])).alias("seed"))
+        .where(F.col("seed").isNotNull())
     )
 
 
@@ -61,13 +61,19 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     An item counts when at least half of its words stand in the text at the same
     distances from each other, or a stretch of 13 words or more with few others among them, however
     long the item is; ``first_word`` is where it would begin. Words are
-    compared in lower case without punctuation. Items of fewer words than a mask are too short to tell from common
-    speech and are never found; null texts hold nothing. Repeated keys or item ids share one row.
+    compared in lower case without punctuation. Items of fewer words than a mask count only
+    word for word; items without words and null texts hold nothing. Repeated keys or item ids share one row.
     """
-    items = benchmark.select("item_id", plain_words("text").alias("words")).where(F.size("words") >= SPAN).distinct()
-    seeds = _windows(items).select("seed", "item_id", F.col("at").alias("item_at"), F.size("words").alias("item_words"))
+    items = benchmark.select("item_id", plain_words("text").alias("words")).where(F.size("words") > 0).distinct()
+    # At most one row per length below that of a mask.
+    short = sorted(r["n"] for r in items.select(F.size("words").alias("n")).where(F.col("n") < SPAN).distinct().collect())
+    whole = tuple("1" * n for n in short)
+    seeds = _windows(items.where(F.size("words") >= SPAN), MASKS)
+    for mask in whole:
+        seeds = seeds.unionAll(_windows(items.where(F.size("words") == len(mask)), (mask,)))
+    seeds = seeds.select("seed", "item_id", F.col("at").alias("item_at"), F.size("words").alias("item_words"))
     blocks = max(1, math.ceil(seeds.count() / BLOCK_SEEDS))
-    spread = _windows(docs.select(F.col(key).alias("__key"), plain_words(text).alias("words")))
+    spread = _windows(docs.select(F.col(key).alias("__key"), plain_words(text).alias("words")), MASKS + whole)
     start = F.col("at") - F.col("item_at")
     found = None
     for block in range(blocks):

@@ -175,6 +175,15 @@ def test_parts_of_benchmark_items_are_found(spark):
     assert [r.doc_id for r in decontamination.drop_contaminated(frame, bench).collect()] == [3]
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    # Questions and answers are made up for the test.
+    rows = [(1, "He asked: who wrote Emma? Nobody knew."), (2, "Who wrote Emma"), (3, "who wrote to Emma"), (4, "Emma"), (5, "x " * 30 + "who wrote emma")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "one two three four five six seven eight nine"), (3, "?")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.shared_words, r.first_word) for r in decontamination.benchmark_overlaps(frame, bench).collect()}
+    assert found == {(1, 1, 3, 2), (2, 1, 3, 0), (5, 1, 3, 30)}
+
+
 def test_token_counts_add_up_to_the_whole_encoding(docs, texts, none):
     encoding, _ = token_counts._encoding(open(RANKS, "rb").read())
     for crossing in ("first", "last"):
