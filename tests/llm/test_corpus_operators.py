@@ -144,6 +144,17 @@ def test_license_places_equal_a_word_by_word_search(spark, none):
     assert licenses.scan_licenses(none).isEmpty()
 
 
+def test_common_license_wordings_are_labelled(spark):
+    rows = {
+        "Released under the terms of the MIT License": "mit", "Apache License, Version 2.0": "apache",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "mit",
+        "This project is licensed under the MIT license.": "mit", "the MIT license is short": "", "They read the Apache license aloud": "",
+        "Licensed to you under the terms and conditions of the Apache License, Version 2.0": "apache",
+    }
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert {r.text: r.labels for r in licenses.scan_licenses(frame).collect()} == rows
+
+
 def test_benchmark_items_are_found_with_replaced_words(spark, none):
     rng = random.Random(8)
     item, other = _words(rng, 30), _words(rng, 30)
