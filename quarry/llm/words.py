@@ -17,7 +17,7 @@ BLOCK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
-_BYTE_CODE = np.random.default_rng(20240131).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+BYTE_CODE = np.random.default_rng(20240131).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 # ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.zeros(256, dtype=bool)
@@ -25,12 +25,12 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 # Code of each byte of a lower-cased word; white space adds nothing to a hash.
-WORD_CODE = np.where(SPACE, np.uint64(0), _BYTE_CODE[LOWER])
+WORD_CODE = np.where(SPACE, np.uint64(0), BYTE_CODE[LOWER])
 
 # Terms are runs of ASCII letters, digits and non-ASCII bytes; marks are the other printable runs.
 TERM = np.zeros(256, dtype=bool)
 TERM[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
-TERM_CODE = np.where(TERM, _BYTE_CODE[LOWER], np.uint64(0))
+TERM_CODE = np.where(TERM, BYTE_CODE[LOWER], np.uint64(0))
 
 
 @dataclass
