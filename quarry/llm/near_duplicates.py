@@ -8,7 +8,9 @@ a similarity of 0.8 or more, the symmetric difference is at most (a + b) / 9, wh
 is at most a / 4 and at most 2b / 9. So of n // 4 + 1 cells of either text, chosen by
 one order that all texts share, at least one must be equal in both (the pigeonhole
 principle). Cells are chosen by their number of shingles, largest first: a cell
-with several shingles is rarely shared by chance or by a common passage alone.
+with several shingles is rarely shared by chance or by a common passage alone. Cells
+that many texts hold are counted beforehand and come last, so that texts which share no
+more than a widespread passage rarely meet; that changes the order, not the guarantee.
 
 Texts are compared within size bands that double in width; a text near the upper
 edge of its band takes part in the next one as well. Every pair of texts that
@@ -34,6 +36,8 @@ SHINGLE_WORDS = 5
 # Texts link when LINK_OF * intersection >= LINK_AT * union.
 LINK_AT, LINK_OF = 80, 100
 SKETCH_WORDS = 8
+# Cells in at least so many texts come last in the order; the most widespread ones, up to a bound of 8 MB.
+CROWDED_AT, CROWDED_CELLS = 16, 1_000_000
 # Sizes that allow a link at all.
 NEAR_SIZE = "5 * least({0}, {1}) >= 4 * greatest({0}, {1})"
 
@@ -68,9 +72,10 @@ def set_names(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
 
 
-def sketch_keys(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sketch_keys(hashes: np.ndarray, bounds: np.ndarray, crowded: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """Join keys of each set and the index of the set that each key belongs to.
 
+    The sorted keys in ``crowded`` are chosen last; without that table, the keys of all filled cells are returned.
     Sets of fewer than four shingles have no keys: any different set is too far away.
     """
     sizes = np.diff(bounds)
@@ -85,10 +90,16 @@ def sketch_keys(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
         own, bits = hashes[chosen], (level + above)[owner]
         cell = (own >> (64 - bits).astype(np.uint64)) & ((np.uint64(1) << bits.astype(np.uint64)) - np.uint64(1))
         starts = np.flatnonzero(np.diff(cell.astype(np.int64), prepend=-1) | np.diff(owner, prepend=-1))
-        count = np.minimum(np.diff(starts, append=len(own)), 255).astype(np.uint64)
+        count = np.minimum(np.diff(starts, append=len(own)), 127).astype(np.uint64)
         seed = mix(cell[starts] * np.uint64(64) + bits[starts].astype(np.uint64))
         parity = mix(np.bitwise_xor.reduceat(own, starts) + seed)
-        ranked = ((np.uint64(255) - count) << np.uint64(56)) | (parity >> np.uint64(8))
+        ranked = ((np.uint64(127) - count) << np.uint64(56)) | (parity >> np.uint64(8))
+        if crowded is None:
+            keys.append(ranked)
+            owners.append(owner[starts])
+            continue
+        late = crowded[np.minimum(np.searchsorted(crowded, ranked), len(crowded) - 1)] == ranked if len(crowded) else False
+        ranked = np.where(late, ranked | np.uint64(1 << 63), ranked)
         edges = np.searchsorted(owner[starts], np.arange(len(sizes) + 1))
         for i in np.flatnonzero(taking):
             part, need = ranked[edges[i]:edges[i + 1]], int(sizes[i]) // 4 + 1
@@ -126,13 +137,26 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _emit_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def crowded_cells(column: DataFrame) -> np.ndarray:
+    """The sorted keys of the cells that most texts share."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(0)):
+                yield pa.record_batch({"key": sketch_keys(*shingle_sets(block), None)[0]})
+
+    counts = column.mapInArrow(emit, "key long").groupBy("key").count().where(F.col("count") >= CROWDED_AT)
+    found = counts.orderBy(F.desc("count"), "key").limit(CROWDED_CELLS).select("key").toPandas()["key"]
+    return np.sort(found.to_numpy(dtype=np.int64).view(np.uint64))
+
+
+def _emit_keys(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
     for batch in batches:
         for block in text_blocks(batch.column(0)):
             hashes, bounds = shingle_sets(block)
             names, sizes = set_names(hashes, bounds), np.diff(bounds)
-            keys, owners = sketch_keys(hashes, bounds)
+            keys, owners = sketch_keys(hashes, bounds, crowded)
             fresh = np.zeros(len(names), dtype=bool)
             for i, name in enumerate(names.tolist()):
                 fresh[i] = name not in seen
@@ -180,7 +204,8 @@ def near_duplicate_sets(docs: DataFrame, text: str = "text") -> DataFrame:
     ``component`` is the smallest set name that links lead to.
     """
     column = docs.select(F.col(text).cast("string").alias("text"))
-    keyed = column.mapInArrow(_emit_keys, "key long, set_id long, size int")
+    crowded = docs.sparkSession.sparkContext.broadcast(crowded_cells(column))
+    keyed = column.mapInArrow(lambda batches: _emit_keys(batches, crowded.value), "key long, set_id long, size int")
     hub = Window.partitionBy("key").orderBy("set_id")
     members = stage(
         keyed.withColumn("hub", F.first("set_id").over(hub))
