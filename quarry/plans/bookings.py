@@ -41,6 +41,18 @@ def double_bookings(orders: DataFrame) -> DataFrame:
     )
 
 
+DOUBLE_BOOKINGS_SQL = """
+WITH held AS (
+  SELECT order_id, car_id, date_of_ranting, date_of_ranting + period - 1 AS last_day FROM rental_orders
+  WHERE car_id IS NOT NULL AND date_of_ranting IS NOT NULL AND period >= 1
+)
+SELECT a.order_id, a.car_id, a.date_of_ranting, a.last_day, COUNT(*) AS clashes
+FROM held a JOIN held b ON a.car_id = b.car_id AND a.order_id <> b.order_id
+  AND a.date_of_ranting <= b.last_day AND b.date_of_ranting <= a.last_day
+GROUP BY ALL
+"""
+
+
 def _per_month(spans: DataFrame, first: str, last: str) -> tuple[DataFrame, Column]:
     """A row per span and calendar month that it touches, and the number of its days in that month."""
     months = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month"))
@@ -69,6 +81,18 @@ def month_accounts(orders: DataFrame) -> DataFrame:
     return accounts.join(car_days, "month", "left").fillna(0, ["car_days"])
 
 
+MONTH_ACCOUNTS_SQL = """
+WITH days AS (
+  SELECT order_id, car_id, COALESCE(price, 0) AS price, CAST(UNNEST(RANGE(
+    CAST(date_of_ranting AS TIMESTAMP), CAST(date_of_ranting + period AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM rental_orders WHERE date_of_ranting IS NOT NULL AND period >= 1
+)
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, COUNT(DISTINCT order_id) AS orders, COUNT(*) AS rented_days,
+  SUM(price) AS revenue, COUNT(DISTINCT (car_id, day)) FILTER (car_id IS NOT NULL) AS car_days
+FROM days GROUP BY 1
+"""
+
+
 def run_double_bookings(spark: SparkSession, root: str) -> DataFrame:
     return double_bookings(read_table(spark, root, "rental_orders"))
 

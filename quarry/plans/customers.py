@@ -27,6 +27,19 @@ def bought_together(shop: Shop, k: int = 5) -> DataFrame:
     return top_n_per_group(both, ["product_id"], [F.desc("carts"), F.asc("with_product_id")], k, row_col="rank")
 
 
+BOUGHT_TOGETHER_SQL = """
+WITH listed AS (
+  SELECT DISTINCT carts_cart_id AS cart_id, products_product_id AS product_id FROM shop_cart_lines
+  WHERE carts_cart_id IS NOT NULL AND products_product_id IS NOT NULL
+), shared AS (
+  SELECT a.product_id, b.product_id AS with_product_id, COUNT(*) AS carts
+  FROM listed a JOIN listed b ON a.cart_id = b.cart_id AND a.product_id <> b.product_id GROUP BY ALL
+)
+SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY carts DESC, with_product_id) AS INTEGER) AS rank
+FROM shared QUALIFY rank <= 5
+"""
+
+
 def customer_totals(shop: Shop) -> DataFrame:
     """One row per customer: the accounts that share an e-mail but for case and outer blanks, with all their orders.
 
@@ -45,6 +58,19 @@ def customer_totals(shop: Shop) -> DataFrame:
     ).select("customer_id", "email", "accounts", "orders", "order_total")
 
 
+CUSTOMER_TOTALS_SQL = """
+WITH accounts AS (
+  SELECT user_id, NULLIF(LOWER(TRIM(email, ' ')), '') AS email FROM shop_users
+), spent AS (
+  SELECT c.users_user_id AS user_id, COUNT(*) AS orders, SUM(o.total) AS total
+  FROM shop_orders o JOIN shop_carts c ON o.carts_cart_id = c.cart_id GROUP BY 1
+)
+SELECT MIN(user_id) AS customer_id, email, COUNT(*) AS accounts, COALESCE(SUM(orders), 0) AS orders,
+  CAST(COALESCE(SUM(total), 0) AS DECIMAL(28, 2)) AS order_total
+FROM accounts LEFT JOIN spent USING (user_id) GROUP BY email, CASE WHEN email IS NULL THEN user_id END
+"""
+
+
 def cohort_retention(shop: Shop) -> DataFrame:
     """How many of the users who first ordered in one month ordered again in each later month."""
     ordered = shop.orders.where("created_at is not null").select(
@@ -60,6 +86,22 @@ def cohort_retention(shop: Shop) -> DataFrame:
     )
 
 
+COHORT_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT u.user_id, CAST(date_trunc('month', o.created_at) AS DATE) AS month
+  FROM shop_orders o JOIN shop_carts c ON o.carts_cart_id = c.cart_id JOIN shop_users u ON u.user_id = c.users_user_id
+  WHERE o.created_at IS NOT NULL
+), firsts AS (
+  SELECT user_id, MIN(month) AS cohort FROM active GROUP BY 1
+), sizes AS (
+  SELECT cohort, COUNT(*) AS cohort_size FROM firsts GROUP BY 1
+)
+SELECT cohort, month, CAST(date_diff('month', cohort, month) AS INTEGER) AS month_no, cohort_size, COUNT(*) AS customers,
+  COUNT(*) / cohort_size AS share
+FROM active JOIN firsts USING (user_id) JOIN sizes USING (cohort) GROUP BY cohort, month, cohort_size
+"""
+
+
 def run_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return bought_together(Shop.read(spark, root))
 
