@@ -28,16 +28,17 @@ def keyless_left_join(left: DataFrame, right: DataFrame, condition: Column, bloc
     return visits.join(numbered, "_block").drop("_block").unionByName(alone, allowMissingColumns=True)
 
 
-def fan_out(df: DataFrame, condition: Column, values: DataFrame, column: str, most: int = 1_000) -> DataFrame:
+def fan_out(df: DataFrame, condition: Column, values: DataFrame, column: str, most: int = 1_000, order: tuple[str, ...] = ()) -> DataFrame:
     """Repeat each row meeting ``condition`` once per row of ``values``; others keep one row with NULL.
 
     Up to ``most`` values become a literal array that a generator expands, so
     rows are neither shuffled nor reordered and an ordering of ``df`` carries over to the
-    result. More values than that go through :func:`keyless_left_join`, which does not keep the order.
+    result. More values than that go through :func:`keyless_left_join`, after which the rows are sorted by ``order``.
     """
     listed = values.select(column).limit(most + 1).collect()
     if len(listed) > most:
-        return keyless_left_join(df, values.select(column), condition)
+        joined = keyless_left_join(df, values.select(column), condition)
+        return joined.orderBy(*order) if order else joined
     dtype = values.schema[column].dataType
     items = F.array(*[F.lit(r[0]).cast(dtype) for r in listed]).cast(f"array<{dtype.simpleString()}>")
     return df.select("*", F.explode_outer(F.when(condition, items)).alias(column))

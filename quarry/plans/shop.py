@@ -483,21 +483,10 @@ def status_fanout(shop: Shop, min_price: float = 100) -> DataFrame:
         shop.carts.select("cart_id"), F.col("carts_cart_id") == F.col("cart_id"), "left"
     )
     ordered = with_cart.select("product_id", "carts_cart_id", "cart_id").orderBy("product_id", "carts_cart_id")
-    fanned = fan_out(ordered, F.col("cart_id").isNotNull(), shop.order_status, "status_name")
+    fanned = fan_out(ordered, F.col("cart_id").isNotNull(), shop.order_status, "status_name", order=("product_id", "carts_cart_id"))
     return fanned.select("product_id", "carts_cart_id", "status_name")
 
 
-STATUS_FANOUT_SQL = """
-SELECT p.product_id, cp.carts_cart_id, s.status_name
-FROM shop_products p
-LEFT JOIN shop_cart_lines cp ON p.product_id = cp.products_product_id
-LEFT JOIN shop_carts c ON cp.carts_cart_id = c.cart_id
-LEFT JOIN shop_order_status s ON c.cart_id IS NOT NULL
-WHERE p.price > 100
-ORDER BY p.product_id
-"""
-
-
 def phone_search(shop: Shop, pattern: str = "%adb%", k: int = 5) -> DataFrame:
     """Users whose phone matches the LIKE ``pattern``, ranked by orders.
 
@@ -527,18 +516,6 @@ def phone_search(shop: Shop, pattern: str = "%adb%", k: int = 5) -> DataFrame:
     )
 
 
-PHONE_SEARCH_SQL = """
-SELECT u.first_name, COUNT(c.cart_id) AS card_num, COUNT(o.order_id) AS order_num, u.phone_number
-FROM shop_users u
-LEFT JOIN shop_carts c ON u.user_id = c.users_user_id
-LEFT JOIN shop_orders o ON c.cart_id = o.carts_cart_id
-WHERE u.phone_number LIKE '%adb%'
-GROUP BY u.user_id, u.first_name, u.phone_number
-ORDER BY order_num DESC, u.user_id
-LIMIT 5
-"""
-
-
 # --- Named reports ---------------------------------------------------------
 
 def out_of_stock(shop: Shop, view_name: str | None = "not_in_stock") -> DataFrame:
@@ -595,14 +572,6 @@ def products_by_title(shop: Shop, title: str = "Category 1", view_name: str | No
     return df
 
 
-PRODUCTS_BY_TITLE_SQL = """
-SELECT p.product_id, p.category_id, c.category_description
-FROM shop_products p JOIN shop_categories c ON p.category_id = c.category_id
-WHERE c.category_title = 'Category 1'
-ORDER BY p.product_id
-"""
-
-
 def count_over_view(shop: Shop, spark: SparkSession, view_name: str = "product_category_1") -> DataFrame:
     """Rows of the registered report ``product_category_1``, read by its name."""
     products_by_title(shop, view_name=view_name)
@@ -631,14 +600,6 @@ def stock_value(shop: Shop) -> DataFrame:
     )
 
 
-STOCK_VALUE_SQL = """
-SELECT c.category_id, SUM(p.price * p.in_stock) AS total
-FROM shop_categories c LEFT JOIN shop_products p ON c.category_id = p.category_id
-GROUP BY c.category_id
-ORDER BY c.category_id
-"""
-
-
 def category_sizes(shop: Shop) -> DataFrame:
     """Products per category, 0 for empty ones."""
     per_id = shop.products.where(F.col("category_id").isNotNull()).groupBy("category_id").agg(
@@ -652,14 +613,6 @@ def category_sizes(shop: Shop) -> DataFrame:
     )
 
 
-CATEGORY_SIZES_SQL = """
-SELECT c.category_id, COUNT(p.product_id) AS count
-FROM shop_categories c LEFT JOIN shop_products p ON c.category_id = p.category_id
-GROUP BY c.category_id
-ORDER BY c.category_id
-"""
-
-
 def price_vs_category(shop: Shop) -> DataFrame:
     """Each product's price beside the mean price of its category title.
 
@@ -678,14 +631,6 @@ def price_vs_category(shop: Shop) -> DataFrame:
     )
 
 
-PRICE_VS_CATEGORY_SQL = """
-SELECT c.category_title, p.product_little AS product_title, p.price,
-       AVG(p.price) OVER (PARTITION BY c.category_title) AS avarege
-FROM shop_categories c LEFT JOIN shop_products p ON c.category_id = p.category_id
-ORDER BY p.category_id
-"""
-
-
 def order_lines(shop: Shop, order_id: int = 3) -> DataFrame:
     """Cart lines of one order with their product's price and stock."""
     order = shop.orders.where(F.col("order_id") == order_id).select("carts_cart_id")

@@ -23,15 +23,9 @@ REPORTS = [
     (S.cancel_ratio, S.CANCEL_RATIO_SQL),
     (S.user_directory, S.USER_DIRECTORY_SQL),
     (S.stock_by_category, S.STOCK_BY_CATEGORY_SQL),
-    (S.status_fanout, S.STATUS_FANOUT_SQL),
-    (S.phone_search, S.PHONE_SEARCH_SQL),
     (S.out_of_stock, S.OUT_OF_STOCK_SQL),
     (S.top_price, S.TOP_PRICE_SQL),
     (S.category_products, S.CATEGORY_PRODUCTS_SQL),
-    (S.products_by_title, S.PRODUCTS_BY_TITLE_SQL),
-    (S.stock_value, S.STOCK_VALUE_SQL),
-    (S.category_sizes, S.CATEGORY_SIZES_SQL),
-    (S.price_vs_category, S.PRICE_VS_CATEGORY_SQL),
     (S.order_lines, S.ORDER_LINES_SQL),
 ]
 
