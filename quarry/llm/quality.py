@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.sharing import shared
 from quarry.llm.staging import stage
 from quarry.llm.toxicity import fold
 from quarry.llm.words import Block, terms_and_marks, text_blocks
@@ -150,12 +151,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     # Bounded by the number of labelled texts asked for.
     rows = pooled.join(F.broadcast(known), "doc_id").orderBy("doc_id").limit(most).toPandas()
     x = np.stack(rows["vector"]).astype(np.float64) if len(rows) else np.zeros((0, DIMENSIONS))
-    net = docs.sparkSession.sparkContext.broadcast(train_network(x, rows["quality"].to_numpy(dtype=float)))
+    trained = shared(docs.sparkSession, train_network(x, rows["quality"].to_numpy(dtype=float)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        net = trained()
         for batch in batches:
             vectors = batch.column(1).flatten().to_numpy().reshape(-1, DIMENSIONS)
-            yield pa.record_batch({"doc_id": batch.column(0), "score": net.value.chances(vectors)})
+            yield pa.record_batch({"doc_id": batch.column(0), "score": net.chances(vectors)})
 
     return pooled.mapInArrow(score, "doc_id long, score double")
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.sharing import shared
 from quarry.llm.words import terms, text_blocks
 
 # Labelled texts that train the word scores and the calibration, at most.
@@ -90,25 +91,26 @@ def find_toxic_passages(docs: DataFrame, model: ToxicityModel, text: str = "text
 
     Word numbers count terms from 0. Null and empty texts have no passages and the lowest probability.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    trained = shared(docs.sparkSession, model)
     docs = docs.drop("toxic_passages", "toxicity")
     place = docs.columns.index(text)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("evidence", pa.float64())]))
+        model = trained()
         for batch in batches:
             passages: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for block in text_blocks(batch.column(place)):
                 found, bounds = terms(block)
-                places, words = _known(found.view(np.int64), shared.value.words)
+                places, words = _known(found.view(np.int64), model.words)
                 edges = np.searchsorted(places, bounds)
                 for i in np.flatnonzero(np.diff(edges)):
                     part = slice(edges[i], edges[i + 1])
                     passages[block.first + i] = _evidence(
-                        shared.value, places[part] - bounds[i], words[part], int(bounds[i + 1] - bounds[i])
+                        model, places[part] - bounds[i], words[part], int(bounds[i + 1] - bounds[i])
                     )
             total = np.array([sum(p["evidence"] for p in row) for row in passages])
-            chance = 1 / (1 + np.exp(-(shared.value.slope * np.log1p(total) + shared.value.offset)))
+            chance = 1 / (1 + np.exp(-(model.slope * np.log1p(total) + model.offset)))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(passages, kind), pa.array(chance, pa.float64())],
                 names=[*batch.schema.names, "toxic_passages", "toxicity"],
@@ -131,14 +133,14 @@ def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _count_words(docs: DataFrame, words: np.ndarray, text: str) -> tuple[np.ndarray, int]:
     """Uses of each of the sorted ``words`` in all of ``docs``, and the number of all words there."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+    wanted = docs.sparkSession.sparkContext.broadcast(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(len(shared.value) + 1, dtype=np.int64)
+        uses = np.zeros(len(wanted.value) + 1, dtype=np.int64)
         for batch in batches:
             for block in text_blocks(batch.column(0)):
                 found, _ = terms(block)
-                uses[:-1] += np.bincount(_known(found.view(np.int64), shared.value)[1], minlength=len(shared.value))
+                uses[:-1] += np.bincount(_known(found.view(np.int64), wanted.value)[1], minlength=len(wanted.value))
                 uses[-1] += len(found)
         held = np.flatnonzero(uses)
         yield pa.record_batch({"word": held, "uses": uses[held]})

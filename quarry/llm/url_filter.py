@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.sharing import shared
 from quarry.llm.words import Block, text_blocks
 
 
@@ -40,8 +39,8 @@ RULES = (
 
 # Bytes of the longest gram: a byte and the seven before it fill a 64-bit number.
 LONGEST = 8
-# Grams in one model, about 60 bytes each in every Python worker. Beyond it the rarest are left out.
-MODEL_GRAMS = 4_000_000
+# Different URLs with a rule that train the models, at most; each has a few hundred grams of about 60 bytes.
+TRAINING_URLS = 50_000
 # Widths of the score histogram that sets the cut.
 BINS_PER_UNIT = 50
 
@@ -146,23 +145,15 @@ def _gains(model: list[Grams], number: np.ndarray) -> np.ndarray:
     return np.log(chance[:, 0]) - np.log(chance[:, 1])
 
 
-def train_url_model(urls: DataFrame) -> list[Grams]:
+def train_url_model(urls: DataFrame, most: int = TRAINING_URLS) -> list[Grams]:
     """Counts of the grams of each length in ``urls(url, blocked)``, summed by Spark.
 
-    Only grams that occur are held, so longer contexts enter as the URLs grow in number. Where
-    more than ``MODEL_GRAMS`` occur, those seen least often are left to the shorter contexts.
+    At most ``most`` different URLs are used, chosen by a hash; all their grams are held.
     """
-    counts = urls.select("url", "blocked").mapInArrow(_count, "length int, number long, allowed long, blocked long")
+    sample = urls.groupBy("url").agg(F.max("blocked").alias("blocked")).orderBy(F.xxhash64("url"), "url").limit(most)
+    counts = sample.mapInArrow(_count, "length int, number long, allowed long, blocked long")
     summed = counts.groupBy("length", "number").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
-    summed = summed.withColumn("rank", F.floor(F.log2(F.col("allowed") + F.col("blocked")))).persist(StorageLevel.DISK_ONLY)
-    try:
-        # At most 64 rows, one per power of two.
-        ranks = sorted(((r["rank"], r["count"]) for r in summed.groupBy("rank").count().collect()), reverse=True)
-        held = accumulate(n for _, n in ranks)
-        least = min((rank for (rank, _), n in zip(ranks, held, strict=True) if n <= MODEL_GRAMS), default=0)
-        found = summed.where(F.col("rank") >= least).drop("rank").toPandas()
-    finally:
-        summed.unpersist()
+    found = summed.toPandas()  # bounded by the number of training URLs
     lengths, seen = found["length"].to_numpy(), found[["allowed", "blocked"]].to_numpy(np.int64)
     number = found["number"].to_numpy(np.int64).view(np.uint64)
     return [_with_contexts(number[lengths == n], seen[lengths == n]) for n in range(1, LONGEST + 1)]
@@ -170,16 +161,17 @@ def train_url_model(urls: DataFrame) -> list[Grams]:
 
 def score_urls(urls: DataFrame, model: list[Grams], url: str = "url") -> DataFrame:
     """``urls`` with ``score``: above 0 it looks like an allowed URL. Null and empty URLs score 0."""
-    grams = urls.sparkSession.sparkContext.broadcast(model)
+    trained = shared(urls.sparkSession, model)
     place = urls.columns.index(url)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = trained()
         for batch in batches:
             scores = np.zeros(batch.num_rows)
             for block in text_blocks(batch.column(place)):
                 number, owner = _grams(block)
                 kinds, which = np.unique(number, return_inverse=True)
-                total = np.bincount(owner, _gains(grams.value, kinds)[which], minlength=block.last - block.first)
+                total = np.bincount(owner, _gains(grams, kinds)[which], minlength=block.last - block.first)
                 scores[block.first:block.last] = total / np.maximum(np.diff(block.offsets), 1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "score"])
 
@@ -209,7 +201,7 @@ def calibrated_cut(scored: DataFrame) -> float:
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "page_id", url: str = "url") -> DataFrame:
     """``page_id, host, path, rule, verdict, score`` for every row of ``pages``.
 
-    The longest fitting rule decides. All URLs with a rule train the two models,
+    The longest fitting rule decides. URLs with a rule train the two models,
     but for a fifth chosen by hash, which sets the cut. URLs without a rule
     are allowed when they score at or above the cut. Null URLs have an empty host and path.
     """
