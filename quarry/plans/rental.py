@@ -362,7 +362,7 @@ def loyalty_discount(rental: Rental, names: list[str] | None = None, cap: float
         customers = customers.where(F.col("customer_name").isin(names))
     spent = rental.order.groupBy("customer_id").agg(F.sum(revenue()).alias("r"))
     per_name = spent.join(customers, "customer_id").groupBy("customer_name").agg(F.sum("r").alias("r"))
-    rate = F.least(F.floor(F.col("r") / 1000).cast("double"), F.lit(cap))
+    rate = F.least(F.expr("r div 1000").cast("double"), F.lit(cap))
     rated = per_name.where("r IS NOT NULL").join(customers, "customer_name").select("customer_id", rate.alias("_rate"))
     price = F.bround(F.col("price") * (F.lit(1.0) - F.coalesce("_rate", F.lit(0.0))), 0).cast("int")
     return rental.order.join(rated, "customer_id", "left").withColumn("price", price).select(*rental.order.columns)
@@ -436,7 +436,7 @@ def customer_discount(customers: DataFrame, orders: DataFrame, name: str = "Cust
     """
     named = customers.where(F.col("customer_name") == name).select("customer_id").distinct()
     theirs = orders.join(named, "customer_id", "left_semi")
-    rate = theirs.agg(F.least(F.floor(F.sum(revenue()) / 1000).cast("double"), F.lit(cap)).alias("_rate"), F.sum(revenue()).alias("_known"))
+    rate = theirs.agg(F.sum(revenue()).alias("_known")).select(F.least(F.expr("_known div 1000").cast("double"), F.lit(cap)).alias("_rate"), "_known")
     rated = named.crossJoin(F.broadcast(rate.where("_known IS NOT NULL").select("_rate")))  # one row
     price = F.bround(F.col("price") * (F.lit(1.0) - F.col("_rate")), 0).cast("int")
     return orders.join(rated, "customer_id", "left").withColumn(
