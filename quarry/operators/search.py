@@ -1,4 +1,4 @@
-"""Text search operators: prefix match and a reusable trigram index.
+"""Text search operators: prefix match, and reusable trigram indexes for substrings and for similar texts.
 
 The trigram index holds one row per distinct (three-character piece, key).
 A search for a needle of three or more characters looks up the needle's
@@ -9,9 +9,10 @@ Shorter needles have no pieces and fall back to the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.ranking import top_k
 from quarry.sources.sinks import store_once
 
 
@@ -75,3 +76,42 @@ def substring_search(df: DataFrame, index: DataFrame, key: str, col: str, needle
         .select(key)
     )
     return df.join(candidates, key, "left_semi").where(contains)
+
+
+def word_pieces(text: Column) -> Column:
+    """Distinct three-character pieces of a text's words, in lower case.
+
+    Words are the longest runs of letters and digits; each has two blanks before it and one after it, so that its
+    beginning weighs more than its end.
+    """
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
+
+    def pieces(word: Column) -> Column:
+        padded = F.concat(F.lit("  "), word, F.lit(" "))
+        return F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda i: F.substring(padded, i, PIECE))
+
+    return F.array_distinct(F.flatten(F.transform(words, pieces)))
+
+
+def build_similarity_index(df: DataFrame, key: str, col: str) -> DataFrame:
+    """``trigram``, ``key``, ``col`` and the text's number of ``pieces``: one row per distinct piece of each text.
+
+    ``key`` is unique. The text lies in the index, so a search needs no other table. Store it with
+    :func:`store_trigram_index`.
+    """
+    cut = df.select(key, col, word_pieces(F.col(col)).alias("found"))
+    return cut.select(F.explode("found").alias("trigram"), key, col, F.size("found").alias("pieces"))
+
+
+def most_similar(index: DataFrame, key: str, col: str, text: str, k: int) -> DataFrame:
+    """The ``k`` texts of a similarity index nearest to ``text``: ``rank``, ``key``, ``col`` and ``similarity``.
+
+    Similarity is the number of shared pieces over the number of pieces that either text has. Ties go by ``key``;
+    texts that share no piece are left out.
+    """
+    wanted = index.sparkSession.range(1).select(word_pieces(F.lit(text))).first()[0]
+    shared = index.where(F.col("trigram").isin(wanted)).groupBy(key, col, "pieces").agg(F.count("*").alias("shared"))
+    either = F.col("pieces") + len(wanted) - F.col("shared")
+    order = [F.desc("similarity"), F.asc(key)]
+    best = top_k(shared.select(key, col, (F.col("shared") / either).alias("similarity")), order, k)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), key, col, "similarity")

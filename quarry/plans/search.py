@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators.search import build_trigram_index, prefix_search, store_trigram_index, substring_search
+from quarry.operators.search import (
+    build_similarity_index, build_trigram_index, most_similar, prefix_search, store_trigram_index, substring_search,
+)
 from quarry.sources.sinks import snapshot_path, source_version
 from quarry.sources.tables import read_table
 
@@ -33,6 +35,24 @@ def phone_index(spark: SparkSession, users: DataFrame, path: str, refresh: bool
     return store_trigram_index(build_trigram_index(users, "user_id", "phone_number"), path, refresh)
 
 
+USERS_BY_SIMILAR_PHONE_SQL = """
+WITH words AS (
+  SELECT user_id, phone_number, unnest(regexp_extract_all(lower(phone_number), '[\\p{L}\\p{Nd}]+')) AS word
+  FROM (SELECT user_id, phone_number FROM shop_users UNION ALL SELECT NULL, '+1-555')
+), pieces AS (
+  SELECT DISTINCT user_id, phone_number, substr('  ' || word || ' ', i, 3) AS piece
+  FROM (SELECT *, unnest(range(1, length(word) + 2)) AS i FROM words)
+), wanted AS (SELECT piece FROM pieces WHERE user_id IS NULL),
+scores AS (
+  SELECT user_id, phone_number, COUNT(*) FILTER (piece IN (FROM wanted)) AS shared, COUNT(*) AS own
+  FROM pieces WHERE user_id IS NOT NULL GROUP BY ALL
+), similarities AS (
+  SELECT user_id, phone_number, shared / (own + (SELECT COUNT(*) FROM wanted) - shared) AS similarity FROM scores WHERE shared > 0
+)
+SELECT ROW_NUMBER() OVER (ORDER BY similarity DESC, user_id) AS rank, * FROM similarities ORDER BY rank LIMIT 5
+"""
+
+
 def run_prefix_search(spark: SparkSession, root: str):
     return users_by_name_prefix(read_table(spark, root, "shop_users"))
 
@@ -42,3 +62,11 @@ def run_trigram_search(spark: SparkSession, root: str):
     # An index belongs to one state of the table; changed files get a new one.
     index = phone_index(spark, users, snapshot_path(spark, root, f"phone_trigrams-{source_version(users)}"))
     return users_by_phone_piece(users, index)
+
+
+def run_similar_phones(spark: SparkSession, root: str, phone: str = "+1-555", k: int = 5) -> DataFrame:
+    """The users whose phone numbers are most similar to ``phone``, found in a stored index."""
+    users = read_table(spark, root, "shop_users")
+    path = snapshot_path(spark, root, f"phone_similarity-{source_version(users)}")
+    index = store_trigram_index(build_similarity_index(users, "user_id", "phone_number"), path)
+    return most_similar(index, "user_id", "phone_number", phone, k)
