@@ -1,7 +1,7 @@
 """Probability of whole texts under a self-attention model and under plain word frequencies.
 
-The attention model is trained on pieces of every training text, so what it learns from
-grows with the corpus. Tasks train side by side on their own pieces; after each round
+The attention model is trained on every training text, whole. Tasks train side by side on
+their own share of the texts; after each round
 their parameters are averaged. Word frequencies are counted over the whole corpus.
 """
 
@@ -22,12 +22,12 @@ from quarry.llm.staging import stage
 from quarry.llm.toxicity import fold
 from quarry.llm.words import LOWER, Block, text_blocks, words
 
-# Every stretch of a training text gives one piece of about this many bytes to the attention model.
-PIECE_BYTES, STRETCH_BYTES = 160, 8_192
+# Long texts reach the attention model in runs of so many ids.
+RUN_IDS = 2_048
 ROUNDS = 3
-# Pieces for one training task; a small corpus is repeated up to so many pieces or times.
-TASK_PIECES, LEAST_PIECES, MOST_REPEATS = 40_000, 20_000, 20
-BATCH_BLOCKS = 64
+# Ids for one training task; a small corpus is repeated up to so many ids or times.
+TASK_IDS, LEAST_IDS, MOST_REPEATS = 2_000_000, 1_000_000, 20
+BATCH_BLOCKS = 128
 RATE = 0.01
 # Words with at least this share of all uses are looked up in a broadcast table, which they bound.
 HOT_WORDS = 2_000_000
@@ -66,37 +66,35 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return stage(found.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("anywhere").alias("anywhere")), "word-counts")
 
 
-def text_pieces(data: bytes) -> Iterator[tuple[bytes, bool, bool]]:
-    """Pieces of whole words from every stretch of a text, with whether each begins and whether it ends the text."""
-    for first in range(0, max(len(data), 1), STRETCH_BYTES):
-        room = min(len(data) - first, STRETCH_BYTES) - PIECE_BYTES
-        start = first + (len(data) * 7919 + first) % (room + 1) if room > 0 else first
-        stop = start + PIECE_BYTES
-        if start:
-            start = data.find(b" ", start, stop) + 1 or start
-        if stop < len(data):
-            stop = max(data.rfind(b" ", start, stop), start) if b" " in data[start:stop] else stop
-        yield data[start:stop], start == 0, stop >= len(data)
+def id_runs(ids: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """Texts of at least two ids cut into runs of up to ``RUN_IDS`` ids and the one before them, so that each id but a text's first is predicted once."""
+    predicted = np.diff(bounds) - 1
+    runs = -(-predicted // RUN_IDS)
+    place = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
+    starts = np.repeat(bounds[:-1], runs) + place * RUN_IDS
+    size = np.minimum(np.repeat(bounds[1:], runs) - starts, RUN_IDS + 1)
+    edges = np.concatenate([[0], np.cumsum(size)])
+    at = np.arange(edges[-1]) + np.repeat(starts - edges[:-1], size)
+    return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids[at], pa.int32()))
 
 
-def training_pieces(docs: DataFrame, model: bytes) -> DataFrame:
-    """Stored ``ids`` of the pieces of all training texts; the end symbol marks where a text begins and ends."""
+def _with_ends(encoder: Encoder, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of each text of a block between two end symbols, and the texts' bounds."""
+    ids, bounds = encoder(block)
+    ids = np.insert(ids, np.concatenate([bounds[:-1], bounds[1:]]), encoder.processor.eos_id())
+    return ids, bounds + 2 * np.arange(len(bounds))
+
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def training_runs(docs: DataFrame, model: bytes) -> DataFrame:
+    """Stored ``ids`` of all training texts, whole, in runs; the end symbol marks where a text begins and ends."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model)
-        end = [encoder.processor.eos_id()]
         for batch in batches:
             for block in map(lowered, text_blocks(batch.column(0), BLOCK_BYTES)):
-                data, edges = block.data.tobytes(), block.offsets.tolist()
-                pieces = [p for i, j in zip(edges[:-1], edges[1:], strict=True) for p in text_pieces(data[i:j])]
-                ids = []
-                for part in text_blocks(pa.array([p.decode(errors="ignore") for p, _, _ in pieces], pa.string()), BLOCK_BYTES):
-                    found, bounds = encoder(part)
-                    ids += [found[i:j].tolist() for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
-                ids = [end * first + x + end * last for x, (_, first, last) in zip(ids, pieces, strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.list_(pa.int32()))], names=["ids"])
+                yield pa.RecordBatch.from_arrays([id_runs(*_with_ends(encoder, block))], names=["ids"])
 
-    return stage(docs.where("not held_out").select("text").mapInArrow(cut, "ids array<int>"), "training-pieces")
+    return stage(docs.where("not held_out").select("text").mapInArrow(encode, "ids array<int>"), "training-runs")
 
 
 def _sequences(ids: np.ndarray, bounds: np.ndarray, symbols: Symbols) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -110,15 +108,15 @@ def _sequences(ids: np.ndarray, bounds: np.ndarray, symbols: Symbols) -> tuple[n
     return blocks(symbols.of[ids[before]], symbols.of[ids[inner]], edges)
 
 
-def train_attention(pieces: DataFrame, vocabulary: int) -> tuple[Parameters, Symbols]:
-    """Symbols and averaged parameters after ``ROUNDS`` rounds, which together take in every piece."""
+def train_attention(runs: DataFrame, vocabulary: int) -> tuple[Parameters, Symbols]:
+    """Symbols and averaged parameters after ``ROUNDS`` rounds, which together take in every run."""
     counts = np.zeros(vocabulary)
-    for row in pieces.select(F.explode("ids").alias("id")).groupBy("id").count().collect():  # one row per id of the vocabulary
+    for row in runs.select(F.explode(F.slice("ids", 2, RUN_IDS)).alias("id")).groupBy("id").count().collect():  # one row per id of the vocabulary
         counts[row["id"]] = row["count"]
     symbols = choose_symbols(counts)
     w = first_parameters(symbols, counts)
-    total = pieces.count()
-    repeats = min(max(LEAST_PIECES // max(total, 1), 1), MOST_REPEATS)
+    total = int(counts.sum())
+    repeats = min(max(LEAST_IDS // max(total, 1), 1), MOST_REPEATS)
     names, sizes = list(w), [w[name].size for name in w]
 
     def learn(w: Parameters, number: int):
@@ -139,7 +137,7 @@ def train_attention(pieces: DataFrame, vocabulary: int) -> tuple[Parameters, Sym
         return fit
 
     for number in range(ROUNDS):
-        share = pieces.where(F.pmod(F.xxhash64("ids"), F.lit(ROUNDS)) == number).repartition(max(1, total // ROUNDS // TASK_PIECES + 1))
+        share = runs.where(F.pmod(F.xxhash64("ids"), F.lit(ROUNDS)) == number).repartition(max(1, total // ROUNDS // TASK_IDS + 1))
         found = share.mapInArrow(learn(w, number), "place long, value double, weight double").groupBy("place")
         mean = found.agg((F.sum("value") / F.sum("weight")).alias("value")).orderBy("place").toPandas()  # one row per parameter
         if len(mean):
@@ -150,10 +148,7 @@ def train_attention(pieces: DataFrame, vocabulary: int) -> tuple[Parameters, Sym
 
 def attention_scores(encoder: Encoder, block: Block, w: Parameters, symbols: Symbols) -> np.ndarray:
     """Base-10 logarithm of the probability of each text of a block, its end included."""
-    ids, bounds = encoder(block)
-    end = encoder.processor.eos_id()
-    ids = np.insert(ids, np.concatenate([bounds[:-1], bounds[1:]]), end)
-    bounds = bounds + 2 * np.arange(len(bounds))
+    ids, bounds = _with_ends(encoder, block)
     x, y, begins, at = _sequences(ids, bounds, symbols)
     predicted = np.ones(len(ids), dtype=bool)
     predicted[bounds[:-1]] = False
@@ -186,7 +181,7 @@ def score_texts(docs: DataFrame, held_out: Column, model_file: str, id_col: str
     # One entry that no word has keeps the table from being empty.
     table = np.append(known["word"].to_numpy(dtype=np.int64), np.iinfo(np.int64).max), np.append(known["uses"].to_numpy(dtype=np.int64), 0)
     shared = spark.sparkContext.broadcast(table)
-    learned = spark.sparkContext.broadcast(_plain(*train_attention(training_pieces(docs, model), Encoder(model).processor.get_piece_size())))
+    learned = spark.sparkContext.broadcast(_plain(*train_attention(training_runs(docs, model), Encoder(model).processor.get_piece_size())))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model)

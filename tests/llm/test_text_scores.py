@@ -103,3 +103,16 @@ def test_rows_are_scored_alike_however_many_are_scored_at_once(monkeypatch):
     whole = attention.log_chances(w, x, y, begins)
     monkeypatch.setattr(attention, "SCORED_BLOCKS", 2)
     assert np.allclose(attention.log_chances(w, x, y, begins), whole)
+
+
+def test_the_model_learns_from_every_id_of_the_training_texts(spark):
+    # Made-up texts, one of them longer than several runs.
+    texts = ["some words of a text", "", None, " ".join(f"word{i}" for i in range(3_000))]
+    docs = spark.createDataFrame([(t, False) for t in texts] + [("kept out", True)], "text string, held_out boolean")
+    with open(MODEL, "rb") as file:
+        model = file.read()
+    processor = text_scores.Encoder(model).processor
+    wanted = collections.Counter(i for t in texts for i in [*processor.encode(t or ""), processor.eos_id()])
+    runs = [r["ids"] for r in text_scores.training_runs(docs, model).collect()]
+    assert len(runs) > len(texts) and max(map(len, runs)) <= text_scores.RUN_IDS + 1
+    assert collections.Counter(i for run in runs for i in run[1:]) == wanted
