@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.partitioning import spread_evenly, spread_for_cpu
 from quarry.plans.trades import HOUR_LABEL, MINUTE_LABEL, in_utc
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
@@ -88,7 +89,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def nested_records(responses: DataFrame) -> DataFrame:
     """One row per record of the successful responses, with its ``fields`` in the order sent."""
-    return responses.where("status = 200").select("venue", "fetched_at", "body").mapInArrow(_records, RECORD)
+    return spread_for_cpu(responses.where("status = 200").select("venue", "fetched_at", "body")).mapInArrow(_records, RECORD)
 
 
 def _csv_line(values: Column) -> Column:
@@ -113,9 +114,11 @@ def land_nested(records: DataFrame, root: str) -> None:
     in_order = F.transform("head", lambda name: F.try_element_at(F.filter("fields", lambda f: f["field"] == name), F.lit(1))["value"])
     lines = filled.join(heads, minute).select(*minute, "fetched_at", "record", _csv_line(in_order).alias("line"))
     lines = lines.unionByName(heads.select(*minute, F.lit(-1).alias("record"), _csv_line(F.col("head")).alias("line")), allowMissingColumns=True)
-    files = lines.repartition(*minute).sortWithinPartitions(*minute, F.col("fetched_at").asc_nulls_first(), "record")
+    # By folder name: a shuffle by the same columns as the join's would be left out, and the join's be merged into few tasks.
+    files = spread_evenly(lines, F.concat_ws("/", *minute)).sortWithinPartitions(*minute, F.col("fetched_at").asc_nulls_first(), "record")
     writer = files.select(*minute, "line").write.mode("overwrite").partitionBy(*minute)
-    writer.option("partitionOverwriteMode", "dynamic").text(root)
+    writer = writer.option("partitionOverwriteMode", "dynamic").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    writer.text(root)
 
 
 def run_land_nested(spark: SparkSession, root: str) -> DataFrame:
