@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,8 +7,10 @@ from quarry.operators.changes import append, insert_if_absent, update_from
 from quarry.operators.joins import fan_out, keyless_left_join, left_join_from_small
 from quarry.operators.lists import explode_list
 from quarry.operators.ranking import top_k, top_n_per_group
-from quarry.plans.leads import build_leads, city_contacts
+from quarry.plans.leads import LEAD_COLUMNS, build_leads, city_contacts, lead_contacts
+from quarry.plans.nested_feeds import land_nested, nested_records
 from quarry.sources.feeds import flatten
+from quarry.sources.sinks import write_partitions
 from tests.test_shop_reports import _tiny_shop
 
 
@@ -80,3 +84,31 @@ def test_left_join_from_small_equals_a_left_join(spark):
     large = spark.createDataFrame([(1, 10), (1, 11), (3, 12), (None, 13)], "k int, v int")
     found = left_join_from_small(small, large, "k").select("k", "name", "v")
     assert sorted(map(str, found.collect())) == sorted(map(str, small.join(large, "k", "left").collect()))
+
+
+def test_small_files_are_written_by_several_tasks_one_for_each_partition(spark, tmp_path):
+    write_partitions(spark.range(40).selectExpr("id % 20 as k", "id"), str(tmp_path / "landed"), ["k"], fmt="csv", one_file_per_partition=True)
+    files = list((tmp_path / "landed").rglob("part-*"))
+    assert len(files) == len({f.parent for f in files}) == 20
+    assert len({re.match(r"part-(\d+)", f.name)[1] for f in files}) > 1
+
+
+def test_nested_minutes_are_written_by_several_tasks(spark, tmp_path):
+    # Made-up responses, one a minute.
+    polls = spark.range(20).selectExpr("'v' as venue", "timestamp_seconds(id * 60) as fetched_at", "200 as status", """'[{"a":{"b":1.10}}]' as body""")
+    land_nested(nested_records(polls), str(tmp_path / "nested"))
+    files = list((tmp_path / "nested").rglob("part-*"))
+    assert len(files) == len({f.parent for f in files}) == 20
+    assert len({re.match(r"part-(\d+)", f.name)[1] for f in files}) > 1
+
+
+def test_contacts_of_a_city_need_no_lead_ids_and_are_repeated_by_several_tasks(spark):
+    shop = _tiny_shop(spark)
+    leads = lead_contacts(shop)
+    assert sorted(map(str, leads.collect())) == sorted(map(str, build_leads(shop).select(*LEAD_COLUMNS[1:]).collect()))
+    users = spark.range(50).selectExpr("id as user_id", "'n' as first_name", "'l' as last_name", "'m' as middle_name", "'e' as email", "'c' as city")
+    many = shop.with_tables(users=users)
+    pairs = city_contacts(many, lead_contacts(many), "c")
+    assert pairs.count() == 2 * 50 * 50
+    sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 2 and max(sizes) < 50 * 50
