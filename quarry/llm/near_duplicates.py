@@ -38,6 +38,8 @@ LINK_AT, LINK_OF = 80, 100
 SKETCH_WORDS = 8
 # Cells in at least so many texts come last in the order; the most widespread ones, up to a bound of 8 MB.
 CROWDED_AT, CROWDED_CELLS = 16, 1_000_000
+# Cells by which two texts tell whether they have met before.
+FIRST_CELLS = 32
 # Sizes that allow a link at all.
 NEAR_SIZE = "5 * least({0}, {1}) >= 4 * greatest({0}, {1})"
 
@@ -237,13 +239,20 @@ def near_duplicate_sets(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _still_apart(cells: DataFrame, known: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Members of the cells that hold texts of several components, with component and bit sketch."""
+    """Members of the cells that hold texts of several components, with component and bit sketch.
+
+    Long texts that are alike share very many cells. Of cells with the same members only one is returned.
+    """
     placed = cells.join(known, cells.set_id == known.node, "left").select(
         "key", "set_id", "size", F.coalesce("component", "set_id").alias("component")
     )
     placed = stage(placed, "placed-cells")
-    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    return stage(placed.join(several.select("key"), "key", "left_semi").join(sketches, "set_id"), "open-cells")
+    name = F.xxhash64("set_id")
+    several = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"),
+        F.sum(F.shiftrightunsigned(name, 32)).alias("upper"), F.sum(name.bitwiseAND(F.lit(2**32 - 1))).alias("lower"),
+    ).where("low <> high").groupBy("members", "upper", "lower").agg(F.min("key").alias("key"))
+    return stage(placed.join(several.select("key"), "key", "left_semi").distinct().join(sketches, "set_id"), "open-cells")
 
 
 def _distance(a: str, b: str) -> Column:
@@ -266,12 +275,18 @@ def _neighbours(apart: DataFrame) -> DataFrame:
 
 
 def _all_allowed(apart: DataFrame) -> DataFrame:
-    """Every pair of texts of different components that shares a cell and that the sketches allow."""
+    """Every pair of texts of different components that shares a cell and that the sketches allow.
+
+    Each text knows its first cells, so that a pair is made in the first cell it is known to share and not in all.
+    """
+    first = apart.groupBy("set_id").agg(F.slice(F.sort_array(F.collect_set("key")), 1, FIRST_CELLS).alias("first"))
+    apart = apart.join(first, "set_id")
     a, b = apart.alias("a"), apart.alias("b")
     allowed = (
         (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
         & F.expr(NEAR_SIZE.format("a.size", "b.size"))
         & (9 * _distance("a.bits", "b.bits") <= F.col("a.size") + F.col("b.size"))
+        & (F.coalesce(F.array_min(F.array_intersect("a.first", "b.first")), F.col("a.key")) >= F.col("a.key"))
     )
     return a.join(b, allowed).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 

@@ -78,6 +78,16 @@ def test_near_duplicates_equal_all_pairs(docs, texts, none):
     assert near_duplicates.near_duplicate_groups(none).isEmpty()
 
 
+def test_texts_that_share_many_cells_are_compared_in_one(spark):
+    shared = [(key, text, 100) for key in range(50) for text in (1, 2)] + [(99, 1, 100), (99, 3, 100)]
+    cells = spark.createDataFrame(shared, "key long, set_id long, size int")
+    known = spark.createDataFrame([], "node long, component long")
+    sketches = spark.createDataFrame([(text, [0] * 8) for text in (1, 2, 3)], "set_id long, bits array<long>")
+    apart = near_duplicates._still_apart(cells, known, sketches)
+    assert sorted((r.key, r.set_id) for r in apart.collect()) == [(0, 1), (0, 2), (99, 1), (99, 3)]
+    assert sorted(map(tuple, near_duplicates._all_allowed(apart).collect())) == [(1, 2), (1, 3)]
+
+
 def test_near_duplicate_filter_keeps_one_of_each_group(docs, texts):
     kept = near_duplicates.drop_near_duplicates(docs.where("doc_id is not null"))
     assert kept.columns == docs.columns
