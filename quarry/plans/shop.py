@@ -384,9 +384,11 @@ def top_ordered(shop: Shop, k: int = 10) -> DataFrame:
     Each line weighs as many orders as its cart has. Orders are first counted
     per cart, lines are joined to those counts on the cart id (the only shuffle
     of the lines), weights are summed per product with map-side partial
-    aggregation, and only the per-product sums meet the product ids.
+    aggregation, and only the per-product sums meet the product ids. A task
+    looks its lines up in a table of its carts, so that it need not hold and
+    sort the lines.
     """
-    per_cart = _orders_per_cart(shop)
+    per_cart = _orders_per_cart(shop).hint("shuffle_hash")
     lines = shop.cart_lines.where(F.col("products_product_id").isNotNull()).select(
         F.col("carts_cart_id").alias("cart_id"), F.col("products_product_id").alias("product_id")
     )

@@ -148,6 +148,16 @@ def test_flagship_plan_pushes_filters_and_prunes_columns(spark, sf001):
     assert "product_little" not in plan
 
 
+def test_top_ordered_looks_lines_up_without_sorting_them(spark):
+    shop = _tiny_shop(
+        spark, products=[_product(1), _product(2)], carts=[(10, 1, None, None, None), (11, 1, None, None, None)],
+        orders=[(100, 10, 4, None, None, None, None), (101, 10, 4, None, None, None, None)], lines=[(10, 1), (10, 2), (10, 2), (11, 1)],
+    )
+    found = S.top_ordered(shop)
+    assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(2, 4), (1, 2)]
+
+
 def test_interrupted_snapshot_is_rebuilt(spark, sf001, tmp_path):
     import os
 
