@@ -13,14 +13,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 BLOCK = 16
 WIDTH = 16
 GROUP = 32
 SYMBOLS = GROUP**2
-# Scores are held below this, so that exponentials stay finite without a search for the largest.
+# Columns of a symbol's sides.
+EMBEDDING, QUERY, KEY, VALUE = slice(0, WIDTH + 1), slice(WIDTH + 1, 2 * WIDTH + 1), slice(2 * WIDTH + 1, 3 * WIDTH + 1), slice(3 * WIDTH + 1, 4 * WIDTH + 2)
+# Scores are held below this, so that exponentials stay finite without a search for the largest of each row.
 HIGHEST = np.float32(40)
-HIDE = np.float32(-100)
+# Low enough that the exponential is exactly zero: numbers just above zero are very slow to compute with.
+HIDE = np.float32(-1000)
 # Blocks that are scored at once, small enough for the processor cache.
 SCORED_BLOCKS = 256
 
@@ -73,41 +77,49 @@ def blocks(inputs: np.ndarray, targets: np.ndarray, bounds: np.ndarray) -> tuple
     return x, y, begins, at
 
 
-def _with_previous(x: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    before = np.zeros_like(x)
-    before[1:] = x[:-1]
-    before[begins] = 0
-    return np.concatenate([before, x], axis=1)
-
-
-def _powers(scores: np.ndarray) -> np.ndarray:
-    """Turn scores into their exponentials, in place, and return their sums over the last axis."""
-    np.minimum(scores, HIGHEST, out=scores)
+def _to_powers(scores: np.ndarray) -> None:
+    """Turn scores into their exponentials, in place."""
+    if scores.size and scores.max() > HIGHEST:
+        np.minimum(scores, HIGHEST, out=scores)
     np.exp(scores, out=scores)
-    return scores @ np.ones(scores.shape[-1], scores.dtype)
 
 
-def _to_shares(scores: np.ndarray) -> None:
-    """Softmax over the last axis, in place."""
-    scores /= _powers(scores)[..., None]
+def _sums(powers: np.ndarray) -> np.ndarray:
+    return powers @ np.ones(powers.shape[-1], powers.dtype)
 
 
-def _sides(w: Parameters) -> list[np.ndarray]:
-    """Query, key and value of every symbol, computed once and not at every place where it stands."""
-    return [w["embed"] @ w[name] for name in ("query", "key", "value")]
+def _sides(w: Parameters) -> tuple[np.ndarray, np.ndarray]:
+    """Embedding, query, key and value of every symbol side by side, and the matrix that makes them from the embedding.
 
+    They are computed once and not at every place where a symbol stands. The embedding is followed by
+    a zero and the value by a one, so outputs end in a one, which their levels are multiplied by.
+    """
+    none = np.zeros((WIDTH, 1), w["query"].dtype)
+    mixing = np.concatenate([np.eye(WIDTH, dtype=none.dtype), none, w["query"] * np.float32(WIDTH**-0.5), w["key"], w["value"], none], axis=1)
+    sides = w["embed"] @ mixing
+    sides[:, -1] = 1
+    return sides, mixing
 
-def _forward(w: Parameters, sides: list[np.ndarray], x: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
-    query, key, value = (side[x] for side in sides)
-    keys, values = _with_previous(key, begins), _with_previous(value, begins)
-    causal = np.where(np.arange(2 * BLOCK) <= np.arange(BLOCK)[:, None] + BLOCK, w["place"], HIDE)
-    weights = query @ keys.transpose(0, 2, 1)
-    weights *= np.float32(WIDTH**-0.5)
-    weights += causal
+
+def _forward(w: Parameters, sides: np.ndarray, x: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What attention adds to the embeddings, its weights and their sums, and the sides of each block and of it with the block before (turned)."""
+    found = np.empty((len(x) + 1, BLOCK, sides.shape[1]), sides.dtype)
+    found[0] = 0
+    np.take(sides, x, axis=0, out=found[1:], mode="clip")
+    own, both = found[1:], sliding_window_view(found.reshape(-1, sides.shape[1]), 2 * BLOCK, axis=0)[::BLOCK]
+    weights = own[..., QUERY] @ both[:, KEY]
+    weights += np.where(np.arange(2 * BLOCK) <= np.arange(BLOCK)[:, None] + BLOCK, w["place"], HIDE)
     weights[begins, :, :BLOCK] = HIDE
-    _to_shares(weights)
-    seen = w["embed"][x]
-    return (seen + weights @ values).reshape(-1, WIDTH), seen.reshape(-1, WIDTH), weights, query, keys, values
+    _to_powers(weights)
+    context = weights @ both[:, VALUE].transpose(0, 2, 1)
+    total = context[..., -1:].copy()
+    context /= total
+    return context, weights, total, own, both
+
+
+def _with_levels(w: Parameters) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the places in each group and of the groups, with their levels as the last row."""
+    return np.concatenate([w["out"], w["level"][:, None]], axis=1), np.concatenate([w["group"], w["group_level"][None]])
 
 
 def _by_group(target: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
@@ -118,87 +130,107 @@ def _by_group(target: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
     return order, [(g, slice(edges[g], edges[g + 1])) for g in range(GROUP) if edges[g] < edges[g + 1]]
 
 
+def _place_scores(out: np.ndarray, last: np.ndarray, parts: list[tuple[int, slice]]) -> np.ndarray:
+    """Scores of all places in each target's group; rows are ordered by group."""
+    scores = np.empty((len(last), GROUP), last.dtype)
+    for g, part in parts:
+        np.dot(last[part], out[g], out=scores[part])
+    return scores
+
+
 def log_chances(w: Parameters, x: np.ndarray, y: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """Natural logarithm of each target's probability; ``x`` starts with the first row of a sequence."""
-    found, sides = np.empty(x.size, dtype=np.float64), _sides(w)
+    found, sides, (out, group) = np.empty(x.size, dtype=np.float64), _sides(w)[0], _with_levels(w)
     for start in range(0, len(x), SCORED_BLOCKS):
         stop = start + SCORED_BLOCKS
         lead = int(start > 0)  # the row before is needed as context only
         begin = begins[start - lead:stop].copy()
         begin[0] = True if not lead else begin[0]
-        last = _forward(w, sides, x[start - lead:stop], begin)[0][lead * BLOCK:]
+        context, _, _, own, _ = _forward(w, sides, x[start - lead:stop], begin)
+        last = (context[lead:] + own[lead:, :, EMBEDDING]).reshape(-1, WIDTH + 1)
         target = np.maximum(y[start:stop].ravel(), 0)
         order, parts = _by_group(target)
-        last, target = last[order], target[order]
-        groups = last @ w["group"] + w["group_level"]
-        places = np.concatenate([last[part] @ w["out"][g] + w["level"][g] for g, part in parts])
-        total, rows = _powers(groups).astype(np.float64) * _powers(places), np.arange(len(target))
-        chance = groups[rows, target // GROUP].astype(np.float64) * places[rows, target % GROUP] / total
+        last, target = last.take(order, axis=0), target[order]
+        groups, places = last @ group, _place_scores(out, last, parts)
+        _to_powers(groups)
+        _to_powers(places)
+        first, total = np.arange(0, groups.size, GROUP), _sums(groups).astype(np.float64) * _sums(places)
+        chance = groups.take(first + target // GROUP).astype(np.float64) * places.take(first + target % GROUP) / total
         found[start * BLOCK + order] = np.log(np.maximum(chance, 1e-300))
     return found
 
 
 def gradients(w: Parameters, x: np.ndarray, y: np.ndarray, begins: np.ndarray) -> Parameters:
     """Slopes of the mean loss over the targets that are not -1."""
-    last, flat, weights, query, keys, values = _forward(w, _sides(w), x, begins)
+    (sides, mixing), (out, group) = _sides(w), _with_levels(w)
+    context, weights, total, own, both = _forward(w, sides, x, begins)
+    weights /= total
     target = y.ravel()
     rows = np.flatnonzero(target >= 0)
     order, parts = _by_group(target[rows])
     rows = rows[order]
-    target, seen = target[rows], last[rows]
-    groups = seen @ w["group"] + w["group_level"]
-    slope = {"out": np.zeros_like(w["out"]), "level": np.zeros_like(w["level"])}
-    d_seen = np.empty_like(seen)
+    target, seen = target[rows], (context + own[..., EMBEDDING]).reshape(-1, WIDTH + 1).take(rows, axis=0)
+    groups, places = _excess(seen @ group, target // GROUP), _excess(_place_scores(out, seen, parts), target % GROUP)
+    d_out, d_seen = np.zeros_like(out), np.empty_like(seen)
     for g, part in parts:
-        places = _excess(seen[part] @ w["out"][g] + w["level"][g], target[part] % GROUP, len(rows))
-        slope["out"][g], slope["level"][g] = seen[part].T @ places, places.sum(0)
-        d_seen[part] = places @ w["out"][g].T
-    groups = _excess(groups, target // GROUP, len(rows))
-    slope["group"], slope["group_level"] = seen.T @ groups, groups.sum(0)
-    d_last = np.zeros_like(last)
-    d_last[rows] = d_seen + groups @ w["group"].T
-    d_context = d_last.reshape(query.shape)
-    d_weights = d_context @ values.transpose(0, 2, 1)
-    d_weights = weights * (d_weights - (d_weights * weights).sum(-1, keepdims=True))
+        np.dot(seen[part].T, places[part], out=d_out[g])
+        np.dot(places[part], out[g].T, out=d_seen[part])
+    d_seen += groups @ group.T
+    d_group = seen.T @ groups
+    slope = {"out": d_out[:, :-1], "level": d_out[:, -1], "group": d_group[:-1], "group_level": d_group[-1]}
+    d_seen[:, -1] = 0
+    d_context = np.zeros_like(context)
+    d_context.reshape(-1, WIDTH + 1)[rows] = d_seen
+    d_weights = d_context @ both[:, VALUE]
+    d_weights -= np.einsum("bij,bij->bi", d_context, context)[..., None]
+    d_weights *= weights
     slope["place"] = d_weights.sum(0)
-    d_weights *= np.float32(WIDTH**-0.5)
-    d_flat = d_last
-    for name, d_side in (
-        ("query", d_weights @ keys), ("key", _own_part(d_weights.transpose(0, 2, 1) @ query, begins)),
-        ("value", _own_part(weights.transpose(0, 2, 1) @ d_context, begins)),
-    ):
-        d_side = d_side.reshape(-1, WIDTH)
-        slope[name] = flat.T @ d_side
-        d_flat = d_flat + d_side @ w[name].T
-    order = np.argsort(x.ravel(), kind="stable")
-    used, starts = np.unique(x.ravel()[order], return_index=True)
+    d_sides = np.empty_like(own)
+    d_sides[..., EMBEDDING] = d_context
+    d_sides[..., QUERY] = d_weights @ both[:, KEY].transpose(0, 2, 1)
+    d_sides[..., KEY] = _own_part(d_weights.transpose(0, 2, 1) @ own[..., QUERY])
+    d_sides[..., VALUE] = _own_part(weights.transpose(0, 2, 1) @ d_context)
+    d_sides = d_sides.reshape(-1, sides.shape[1])
+    d_mixing = own[..., :WIDTH].reshape(-1, WIDTH).T @ d_sides
+    slope |= {"query": d_mixing[:, QUERY] * np.float32(WIDTH**-0.5), "key": d_mixing[:, KEY], "value": d_mixing[:, VALUE][:, :-1]}
+    symbols = x.ravel().astype(np.uint16)
+    order = np.argsort(symbols, kind="stable")
+    symbols = symbols[order]
+    starts = np.flatnonzero(np.append(True, symbols[1:] != symbols[:-1]))
     slope["embed"] = np.zeros_like(w["embed"])
-    slope["embed"][used] = np.add.reduceat(d_flat[order], starts)
+    slope["embed"][symbols[starts]] = np.add.reduceat((d_sides @ mixing.T)[order], starts)
     return slope
 
 
-def _excess(scores: np.ndarray, chosen: np.ndarray, count: int) -> np.ndarray:
-    """Slope of the mean loss of ``count`` targets by their scores."""
-    _to_shares(scores)
-    scores[np.arange(len(scores)), chosen] -= 1
-    return scores / count
+def _excess(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Slope of the mean loss by the scores, in place."""
+    _to_powers(scores)
+    share = scores.dtype.type(1 / max(len(scores), 1))
+    scores *= (share / _sums(scores))[:, None]
+    scores.reshape(-1)[np.arange(0, scores.size, GROUP) + chosen] -= share
+    return scores
 
 
-def _own_part(slope: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """What rows get as themselves and as the row before the next one."""
-    own = slope[:, BLOCK:].copy()
-    own[:-1] += np.where(begins[1:, None, None], 0, slope[1:, :BLOCK])
+def _own_part(slope: np.ndarray) -> np.ndarray:
+    """What blocks get as themselves and as the block before the next one; a block that begins a sequence gives none back."""
+    own = slope[:, BLOCK:]
+    own[:-1] += slope[1:, :BLOCK]
     return own
 
 
 def train(w: Parameters, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], rate: float) -> Parameters:
     """Parameters after one Adam step per batch of ``(inputs, targets, begins)``."""
-    w = {name: values.copy() for name, values in w.items()}
-    mean = {name: np.zeros_like(values) for name, values in w.items()}
-    square = {name: np.zeros_like(values) for name, values in w.items()}
+    values = np.concatenate([part.ravel() for part in w.values()])
+    edges = np.cumsum([part.size for part in w.values()])[:-1]
+    w = {name: part.reshape(w[name].shape) for name, part in zip(w, np.split(values, edges), strict=True)}  # views, which follow the steps
+    mean, square = np.zeros_like(values), np.zeros_like(values)
     for step, batch in enumerate(batches, 1):
-        for name, slope in gradients(w, *batch).items():
-            mean[name] += 0.1 * (slope - mean[name])
-            square[name] += 0.01 * (slope**2 - square[name])
-            w[name] -= rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
+        slopes = gradients(w, *batch)
+        slope = np.concatenate([slopes[name].ravel() for name in w])
+        mean += 0.1 * (slope - mean)
+        slope *= slope
+        square += 0.01 * (slope - square)
+        size = np.sqrt(square / (1 - 0.99**step))
+        size += 1e-8
+        values -= rate / (1 - 0.9**step) * mean / size
     return w

@@ -116,3 +116,12 @@ def test_the_model_learns_from_every_id_of_the_training_texts(spark):
     runs = [r["ids"] for r in text_scores.training_runs(docs, model).collect()]
     assert len(runs) > len(texts) and max(map(len, runs)) <= text_scores.RUN_IDS + 1
     assert collections.Counter(i for run in runs for i in run[1:]) == wanted
+
+
+def test_hidden_ids_weigh_exactly_nothing():
+    w, _, (x, _, begins, _) = _model()
+    w = {name: values.astype(np.float32) for name, values in w.items()}
+    assert np.exp(attention.HIDE + attention.HIGHEST) == 0
+    weights = attention._forward(w, attention._sides(w)[0], x, begins)[1]
+    later = np.arange(2 * attention.BLOCK) > np.arange(attention.BLOCK)[:, None] + attention.BLOCK
+    assert (weights[:, later] == 0).all() and (weights[begins, :, :attention.BLOCK] == 0).all()
