@@ -5,26 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.partitioning import spread_by_rows
 from quarry.operators.ranking import top_n_per_group
 from quarry.plans.shop_tables import Shop
 
+# Tasks that may share the companions of one product.
+COMPANION_PARTS = 16
+
 
 def bought_together(shop: Shop, k: int = 5) -> DataFrame:
     """For every product, the ``k`` others that share most carts with it; equal counts by id.
 
-    Each pair of a cart is counted once, with the smaller id first, and turned around after the counts
-    are summed. A cart that outweighs the others is split over several tasks by adaptive execution.
+    The number of tasks follows the number of pairs, so that each counts a bounded part of them. A
+    product's companions are dealt to ``COMPANION_PARTS`` parts, which are ranked before they meet. A cart
+    that outweighs the others is split over several tasks by adaptive execution.
     """
     lines = shop.cart_lines.where("carts_cart_id is not null and products_product_id is not null")
-    lines = lines.select(F.col("carts_cart_id").alias("cart_id"), F.col("products_product_id").alias("product_id")).distinct()
+    lines = lines.select(F.col("carts_cart_id").alias("cart_id"), F.col("products_product_id").alias("product_id"))
+    lines = spread_by_rows(lines, lines.count(), "cart_id", "product_id").distinct()
+    size = F.col("count").cast("double")
+    found = lines.groupBy("cart_id").count().agg(F.sum(size * (size - 1))).first()[0]
     others = lines.select("cart_id", F.col("product_id").alias("with_product_id"))
-    pairs = lines.join(others, "cart_id").where("product_id < with_product_id")
-    counts = pairs.groupBy("product_id", "with_product_id").agg(F.count("*").alias("carts"))
-    sides = F.array(F.struct("product_id", "with_product_id"), F.struct(
-        F.col("with_product_id").alias("product_id"), F.col("product_id").alias("with_product_id")
-    ))
-    both = counts.select(F.inline(sides), "carts")
-    return top_n_per_group(both, ["product_id"], [F.desc("carts"), F.asc("with_product_id")], k, row_col="rank")
+    pairs = lines.join(others, "cart_id").where("product_id <> with_product_id").select(
+        "product_id", F.pmod(F.hash("with_product_id"), F.lit(COMPANION_PARTS)).alias("part"), "with_product_id"
+    )
+    counts = spread_by_rows(pairs, int(found or 0), "product_id", "part").groupBy("product_id", "part", "with_product_id").agg(F.count("*").alias("carts"))
+    return top_n_per_group(counts.drop("part"), ["product_id"], [F.desc("carts"), F.asc("with_product_id")], k, row_col="rank")
 
 
 BOUGHT_TOGETHER_SQL = """
