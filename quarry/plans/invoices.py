@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.partitioning import spread_by_rows
+
 
 def price_orders(orders: DataFrame, lines: DataFrame, price_log: DataFrame) -> DataFrame:
     """``(order_id, product_id, quantity, unit_price, amount)`` per order and product.
@@ -12,9 +14,12 @@ def price_orders(orders: DataFrame, lines: DataFrame, price_log: DataFrame) -> D
     ``orders(order_id, created_at)`` and ``lines(order_id, product_id, quantity)`` are billed by
     ``price_log(product_id, set_at, price)``: the latest price set at or before the order's creation, the
     highest of those set at one time, NULL if there is none. Prices are looked up once per product and time
-    asked for, so a product with very many lines brings no more rows than there are such times.
+    asked for, so a product with very many lines brings no more rows than there are such times. The number
+    of tasks that bill orders follows the number of lines.
     """
-    billed = lines.where("product_id is not null").join(orders.select("order_id", "created_at"), "order_id")
+    lines = lines.where("product_id is not null and order_id is not null")
+    rows = lines.count()
+    billed = spread_by_rows(lines, rows, "order_id").join(spread_by_rows(orders.select("order_id", "created_at"), rows, "order_id"), "order_id")
     billed = billed.groupBy("order_id", "product_id", "created_at").agg(F.sum(F.coalesce("quantity", F.lit(0.0))).alias("quantity"))
     prices = price_log.where("product_id is not null and set_at is not null and price is not null")
     prices = prices.groupBy("product_id", F.col("set_at").alias("created_at")).agg(F.max("price").alias("price"))

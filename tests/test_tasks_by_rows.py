@@ -5,7 +5,7 @@ import itertools
 import random
 
 from quarry.operators import partitioning
-from quarry.plans import customers
+from quarry.plans import customers, invoices
 from quarry.plans.shop_tables import Shop
 
 
@@ -35,3 +35,25 @@ def test_products_bought_together_are_the_same_in_many_tasks(spark, monkeypatch)
     assert sorted(map(tuple, found.collect())) == sorted(wanted)
     none = Shop(cart_lines=spark.createDataFrame([(1, None)], "carts_cart_id long, products_product_id long"))
     assert customers.bought_together(none).collect() == []
+
+
+def test_orders_are_billed_alike_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 10)
+    rng = random.Random(4)
+    orders = [(i, rng.randrange(50)) for i in range(80)] + [(None, 3), (80, None)]
+    lines = [(rng.randrange(90), rng.randrange(12), float(rng.randrange(1, 5))) for _ in range(300)] + [(None, 1, 1.0), (1, None, 1.0)]
+    log = [(rng.randrange(12), rng.randrange(50), float(rng.randrange(1, 100))) for _ in range(60)]
+    created, quantity = dict(orders), collections.Counter()
+    for order, product, number in lines:
+        if order is not None and product is not None and order in created:
+            quantity[order, product] += number
+    wanted = set()
+    for (order, product), number in quantity.items():
+        held = [(at, price) for p, at, price in log if p == product and created[order] is not None and at <= created[order]]
+        price = max(held)[1] if held else None
+        wanted.add((order, product, number, price, None if price is None else number * price))
+    found = invoices.price_orders(
+        spark.createDataFrame(orders, "order_id long, created_at long"), spark.createDataFrame(lines, "order_id long, product_id long, quantity double"),
+        spark.createDataFrame(log, "product_id long, set_at long, price double"),
+    ).collect()
+    assert len(found) == len(wanted) and set(map(tuple, found)) == wanted
