@@ -44,9 +44,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
     def summed() -> pa.RecordBatch:
-        found, at = np.unique(np.concatenate([w for w, _ in waiting]).view(np.int64), return_inverse=True)
-        learned = np.bincount(at, np.concatenate([t for _, t in waiting]), len(found)).astype(np.int64)
-        return pa.record_batch({"word": found, "uses": learned, "anywhere": np.bincount(at, minlength=len(found))})
+        met = pa.table({
+            "word": np.concatenate([w for w, _ in waiting]).view(np.int64), "learned": np.concatenate([t for _, t in waiting]).astype(np.int64),
+        })
+        found = met.group_by("word", use_threads=False).aggregate([("learned", "sum"), ("learned", "count")]).combine_chunks()
+        columns = [found[name].combine_chunks() for name in ("word", "learned_sum", "learned_count")]
+        return pa.RecordBatch.from_arrays(columns, names=["word", "uses", "anywhere"])
 
     for batch in batches:
         learning = ~batch.column(1).to_numpy(zero_copy_only=False)

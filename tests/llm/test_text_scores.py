@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,20 @@ def test_base_scores_equal_a_plain_count_and_word_order_matters_to_the_model(spa
     assert np.mean(plain) > np.mean([r["base_score"] for r in held if r["doc_id"] < 1000])
 
 
+def test_words_are_counted_apart_for_training_and_all_texts(monkeypatch):
+    monkeypatch.setattr(text_scores, "COUNTED_WORDS", 5)
+    # Made-up texts, some without words.
+    texts, held_out = ["a b a", None, "B c", "", "a a a a a a", "c d"], [False, False, True, True, False, True]
+    for n in (1, 2, 6):
+        batches = [pa.record_batch({"text": pa.array(texts[i:i + n], pa.string()), "held_out": held_out[i:i + n]}) for i in range(0, 6, n)]
+        found = collections.defaultdict(lambda: np.zeros(2, int))
+        for batch in text_scores._count(iter(batches)):
+            assert len(set(batch["word"].to_pylist())) == batch.num_rows
+            for row in batch.to_pylist():
+                found[row["word"]] += row["uses"], row["anywhere"]
+        assert sorted(map(tuple, found.values())) == [(0, 1), (0, 2), (1, 2), (8, 8)]
+
+
 def test_tables_without_texts_to_learn_from(spark):
     empty = spark.createDataFrame([], DOCS)
     assert text_scores.score_texts(empty, F.lit(False), MODEL).collect() == []
