Products bought together: make pairs in as many tasks as count them

Symptom: shop_bought_together spilled to disk once the cart lines had more pairs than its few join tasks could hold.
Evidence: With 36 copies of the cart lines (21.6 million lines, 212 million pairs) 12 join tasks made all pairs; one held 705 MB and they spilled 2,367 MB.
Fix: Lines are dealt to the join by the number of pairs, as the counting already was. A cart with more than a million pairs is shared by several tasks.
Effect: at 1 GB of input CPU 2018 -> 1551 s, shuffle 9.87 -> 9.83 GB, spill 6.81 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 2215 -> 537 MB; at 6 GB of input CPU 11925 -> 9582 s, shuffle 61.91 -> 64.57 GB, spill 43.38 -> 0.00 GB, read 3.56 -> 3.56 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 1544 -> 436 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import partitioning
 from quarry.operators.partitioning import spread_by_rows
 from quarry.operators.ranking import top_n_per_group
 from quarry.plans.shop_tables import Shop
@@ -13,23 +14,39 @@ from quarry.plans.shop_tables import Shop
 COMPANION_PARTS = 16
 
 
+def _pairs_of_shared_carts(lines: DataFrame, carts: DataFrame, found: int) -> DataFrame:
+    """The ``found`` pairs of ``lines``, where a large cart's products are dealt to several tasks, each with all its companions."""
+    tasks = F.ceil(F.col("pairs") / partitioning.TASK_ROWS).cast("int")
+    large = F.broadcast(carts.where(F.col("pairs") > partitioning.TASK_ROWS).select("cart_id", tasks.alias("tasks")))
+    lines = lines.join(large, "cart_id", "left").withColumn("tasks", F.coalesce("tasks", F.lit(1)))
+    dealt = lines.select("cart_id", "product_id", F.pmod(F.hash("product_id"), "tasks").alias("task"))
+    copied = lines.select("cart_id", F.col("product_id").alias("with_product_id"), F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"))
+    by = ["cart_id", "task"]
+    return spread_by_rows(dealt, found, *by).join(spread_by_rows(copied, found, *by), by)
+
+
 def bought_together(shop: Shop, k: int = 5) -> DataFrame:
     """For every product, the ``k`` others that share most carts with it; equal counts by id.
 
-    The number of tasks follows the number of pairs, so that each counts a bounded part of them. A
-    product's companions are dealt to ``COMPANION_PARTS`` parts, which are ranked before they meet. A cart
-    that outweighs the others is split over several tasks by adaptive execution.
+    The number of tasks follows the number of pairs, so that each makes and counts a bounded part of them.
+    A cart with more pairs than one task should make is shared by several, and a product's companions are
+    dealt to ``COMPANION_PARTS`` parts, which are ranked before they meet.
     """
     lines = shop.cart_lines.where("carts_cart_id is not null and products_product_id is not null")
     lines = lines.select(F.col("carts_cart_id").alias("cart_id"), F.col("products_product_id").alias("product_id"))
     lines = spread_by_rows(lines, lines.count(), "cart_id", "product_id").distinct()
     size = F.col("count").cast("double")
-    found = lines.groupBy("cart_id").count().agg(F.sum(size * (size - 1))).first()[0]
-    others = lines.select("cart_id", F.col("product_id").alias("with_product_id"))
-    pairs = lines.join(others, "cart_id").where("product_id <> with_product_id").select(
+    carts = lines.groupBy("cart_id").count().select("cart_id", (size * (size - 1)).alias("pairs"))
+    found, largest = carts.agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint"), F.coalesce(F.max("pairs"), F.lit(0))).first()
+    if largest > partitioning.TASK_ROWS:
+        pairs = _pairs_of_shared_carts(lines, carts, found)
+    else:
+        lines = spread_by_rows(lines, found, "cart_id")
+        pairs = lines.join(lines.select("cart_id", F.col("product_id").alias("with_product_id")), "cart_id")
+    pairs = pairs.where("product_id <> with_product_id").select(
         "product_id", F.pmod(F.hash("with_product_id"), F.lit(COMPANION_PARTS)).alias("part"), "with_product_id"
     )
-    counts = spread_by_rows(pairs, int(found or 0), "product_id", "part").groupBy("product_id", "part", "with_product_id").agg(F.count("*").alias("carts"))
+    counts = spread_by_rows(pairs, found, "product_id", "part").groupBy("product_id", "part", "with_product_id").agg(F.count("*").alias("carts"))
     return top_n_per_group(counts.drop("part"), ["product_id"], [F.desc("carts"), F.asc("with_product_id")], k, row_col="rank")
 
 

@@ -3,6 +3,7 @@
 import collections
 import itertools
 import random
+import re
 
 from quarry.operators import partitioning
 from quarry.plans import customers, invoices
@@ -37,6 +38,28 @@ def test_products_bought_together_are_the_same_in_many_tasks(spark, monkeypatch)
     assert customers.bought_together(none).collect() == []
 
 
+def test_pairs_of_a_large_cart_are_made_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 100)
+    lines = [(1, p) for p in range(60)] * 2 + [(2, 3), (2, 4), (3, 3), (3, 4), (4, 70), (None, 3), (2, None)]
+    found = customers.bought_together(Shop(cart_lines=spark.createDataFrame(lines, "carts_cart_id long, products_product_id long")))
+    wanted = {(p, other, 1, rank) for p in range(60) for rank, other in enumerate([x for x in range(6) if x != p][:5], 1) if p not in (3, 4)}
+    wanted |= {(3, other, 3 if other == 4 else 1, rank) for rank, other in enumerate([4, 0, 1, 2, 5], 1)}
+    wanted |= {(4, other, 3 if other == 3 else 1, rank) for rank, other in enumerate([3, 0, 1, 2, 5], 1)}
+    assert sorted(map(tuple, found.collect())) == sorted(wanted)
+    tasks = -(-(60 * 59 + 2 + 2) // 100)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(rf"hashpartitioning\(cart_id#\d+L?, task#\d+, {tasks}\), REPARTITION_BY_NUM", plan)) >= 2
+
+
+def test_pairs_are_made_by_as_many_tasks_as_count_them(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 100)
+    lines = [(cart, product) for cart in range(200) for product in range(5)]
+    found = customers.bought_together(Shop(cart_lines=spark.createDataFrame(lines, "carts_cart_id long, products_product_id long")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(cart_id#\d+L?, 40\), REPARTITION_BY_NUM", plan)
+    assert found.count() == 5 * 4
+
+
 def test_orders_are_billed_alike_in_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "TASK_ROWS", 10)
     rng = random.Random(4)
