Streaming ledger: replay a title's movements from plain lists

Symptom: stream_inventory spent most of its CPU time in Python, though each title has only a few movements in a micro-batch.
Evidence: Python took 3,309 of 3,997 CPU seconds a GB. Half of a title's time went into looking up single cells of its frame, copying it, and converting the column types of the result.
Fix: Columns are read once as lists, a single frame is not copied, and result columns are built in their final types. Order, state and results are the same.
Effect: at 1 GB of input CPU 1677 -> 1292 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 8068 -> 5698 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 4.96 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1595 -> 1322 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,40 +95,46 @@ def _typed(v):
     return (1, float(v))
 
 
-def _position(seq, ties) -> list:
-    return [int(seq), *[list(_typed(t)) for t in ties]]
+def _position(seq, *ties) -> tuple:
+    return (int(seq), *map(_typed, ties))
 
 
 def _ledger_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Replay one title's movements of a micro-batch.
+
+    Most titles have few movements in a micro-batch, so columns are read and built as plain lists: looking up
+    single cells of a frame and converting its column types would cost more than the replay.
+    """
     (title,) = key
-    rows = pd.concat(list(batches), ignore_index=True)
-    tie_cols = [c for c in rows.columns if c.startswith("_tie_")]
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    ties = [rows[c] for c in rows.columns if c.startswith("_tie_")]
+    order = sorted(range(len(rows)), key=list(map(_position, rows["seq"], *ties)).__getitem__)
     book = _Book(title)
-    known = False
     if state.exists:
         known, listed, quantity, price = state.get
         book.listed, book.quantity, book.price = listed, (None if quantity is None else int(quantity)), price
-    positions = [_position(seq, ties) for seq, *ties in zip(rows["seq"], *[rows[c] for c in tie_cols])]
-    order = sorted(range(len(rows)), key=lambda i: positions[i])
-    out = []
+    else:
+        known = False
+    if not known:
+        init_price, init_qty = rows["init_price"].iat[order[0]], rows["init_quantity"].iat[order[0]]
+        if not pd.isna(init_price):
+            book.list(float(init_price), int(init_qty))
+    seqs, kinds, quantities, prices = (rows[c].tolist() for c in ("seq", "kind", "qty", "price"))
+    decided = []
     for i in order:
-        seq, kind, qty, price = rows["seq"].iat[i], rows["kind"].iat[i], rows["qty"].iat[i], rows["price"].iat[i]
-        if not known:
-            known = True
-            init_price, init_qty = rows["init_price"].iat[i], rows["init_quantity"].iat[i]
-            if not pd.isna(init_price):
-                book.list(float(init_price), int(init_qty))
-        q = None if pd.isna(qty) else int(qty)
-        p = None if pd.isna(price) else float(price)
-        if q is None and kind != "reprice":
-            accepted, receipt, after = False, None, (book.quantity if book.listed else None)
+        q = None if pd.isna(quantities[i]) else int(quantities[i])
+        p = None if pd.isna(prices[i]) else float(prices[i])
+        if q is None and kinds[i] != "reprice":
+            decided.append((False, None, book.quantity if book.listed else None))
         else:
-            accepted, receipt, after = book.apply(kind, q, p)
-        out.append((int(seq), title, kind, accepted, receipt, after))
-    state.update((known, book.listed, book.quantity, book.price))
-    yield pd.DataFrame(out, columns=["seq", "title", "kind", "accepted", "receipt", "quantity_after"]).astype(
-        {"receipt": "float64", "quantity_after": "Int32"}
-    )
+            decided.append(book.apply(kinds[i], q, p))
+    state.update((True, book.listed, book.quantity, book.price))
+    accepted, receipts, left = zip(*decided)
+    yield pd.DataFrame({
+        "seq": [int(seqs[i]) for i in order], "title": title, "kind": [kinds[i] for i in order], "accepted": accepted,
+        "receipt": np.array(receipts, dtype="float64"), "quantity_after": pd.array(left, dtype="Int32"),
+    })
 
 
 def ledger_stream(movements: DataFrame, products: DataFrame, sink: str, checkpoint: str, tie_break=(),

@@ -121,6 +121,24 @@ def test_ledger_stream_equals_batch_ledger_across_restart(spark, tmp_path):
     assert len(got) == 9
 
 
+def test_ledger_stream_keeps_odd_movements(spark, tmp_path):
+    # made-up movements: unknown quantities, kinds and titles, a changed price, rows that come twice
+    products = spark.createDataFrame([("a", 10.0, 3), ("b", 5.0, 1)], "title string, price double, quantity int")
+    schema = "seq bigint, title string, kind string, qty int, price double, tie string"
+    moves = spark.createDataFrame([
+        (1, "a", "sell", None, None, None), (1, "a", "sell", 1, None, "x"), (2, "a", "reprice", None, 4.0, None), (2, "a", None, 1, None, "y"),
+        (3, "a", "subtract", 1, None, None), (3, None, "sell", 1, None, None), (4, "a", "sell", 1, None, "x"), (4, "a", "sell", 1, None, "x"),
+        (5, "a", "add", 5, None, None), (6, "b", "add", None, None, None), (7, "b", "sell", 1, None, None), (8, "b", "sell", None, None, None),
+    ], schema)
+    source, base = str(tmp_path / "src"), str(tmp_path)
+    _feed_twice([moves.where("seq <= 3"), moves.where("seq > 3")], source, lambda: ST.ledger_stream(
+        spark.readStream.schema(schema).parquet(source), products, f"{base}/out", f"{base}/ck", ["tie"]))
+    order = lambda rows: sorted(map(tuple, rows), key=str)
+    got = order(spark.read.parquet(f"{base}/out").collect())
+    assert got == order(inventory_ledger(products, moves, ["tie"]).collect())
+    assert (4, "a", "sell", True, 4.0, None) in got and (4, "a", "sell", False, None, None) in got
+
+
 def test_minute_landing_stream_equals_batch(spark, sf0001, tmp_path):
     resp = read_table(spark, sf0001, "feed_responses").select("venue", "fetched_at", "landed_at", "status", "body")
     source, base = str(tmp_path / "src"), str(tmp_path)
