@@ -15,6 +15,7 @@ checkpoint, so a stopped query resumes with the next unprocessed file.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -101,17 +102,26 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 
 def land_minutes_stream(stream: DataFrame, raw_root: str, landing_root: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Land every venue's records as CSV per minute, rebuilding each minute a batch touches."""
+    """Land every venue's records as CSV per minute, rebuilding each minute a batch touches.
+
+    The responses of these minutes are read and matched once and kept on the executors' disks until
+    every venue has landed, since each venue's files are a write of their own.
+    """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
         this = store_epoch(batch, raw_root, epoch_id)
-        touched = this.select("venue", T.minute_of(F.col("fetched_at")).alias("_m")).distinct()
-        candidates = stored_raw(spark, raw_root, hours=_touched_hours(this))
-        affected = candidates.join(
-            touched, (candidates.venue == touched.venue) & (T.minute_of(candidates.fetched_at) == touched._m), "left_semi"
-        ).drop("hour", "epoch")
-        T.land_raw(affected, landing_root)
+        touched = this.select("venue", "hour", T.minute_of(F.col("fetched_at")).alias("_m")).distinct().persist()
+        try:
+            candidates = stored_raw(batch.sparkSession, raw_root, hours=_touched_hours(touched))
+            affected = candidates.join(
+                touched, (candidates.venue == touched.venue) & (T.minute_of(candidates.fetched_at) == touched._m), "left_semi"
+            ).drop("hour", "epoch").persist(StorageLevel.DISK_ONLY)
+            try:
+                T.land_raw(affected, landing_root)
+            finally:
+                affected.unpersist()
+        finally:
+            touched.unpersist()
 
     return _run(stream, handle, checkpoint, available_now)
 

@@ -150,6 +150,29 @@ def test_minute_landing_stream_equals_batch(spark, sf0001, tmp_path):
     assert got == expected
 
 
+def test_minute_landing_stream_reads_a_batch_once_for_all_venues(spark, tmp_path, monkeypatch):
+    # made-up polls: a minute that two batches share, a failed poll, a body that is no array, an unknown venue
+    t = dt.datetime(2022, 6, 8, 10, 15)
+    body = '[{"timestamp":1,"tid":1},{"timestamp":1,"tid":1}]'
+    early = [("kestrel", t, t, 200, body), ("kestrel", t, t, 200, body), ("osprey", t, t, 429, "{}"), ("merlin", t, t, 200, "{}")]
+    late = [("kestrel", t + dt.timedelta(seconds=5), t, 200, body), ("nowhere", t, t, 200, body), (None, t, t, 200, body), ("osprey", t, t, 200, None)]
+    source, base, kept = str(tmp_path / "src"), str(tmp_path), []
+    land_raw = T.land_raw
+
+    def land(responses, root):
+        kept.append(responses.storageLevel.useDisk)
+        land_raw(responses, root)
+
+    monkeypatch.setattr(T, "land_raw", land)
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    _feed_twice([_responses(spark, early), _responses(spark, late)], source, lambda: S.land_minutes_stream(
+        S.response_stream(spark, source), f"{base}/raw", f"{base}/landing", f"{base}/ck"))
+    assert kept == [True, True]
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
+    landed = T.read_landed(spark, f"{base}/landing", "kestrel").groupBy("minute").count().collect()
+    assert [(r.minute.replace(tzinfo=None), r["count"]) for r in landed] == [(t, 6)]
+
+
 # --- Loads -------------------------------------------------------------------------
 
 def _write_text(path, text):
